@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soliloquy.functions.cleaning import has_text, strip_ws
 from soliloquy.functions.release import file_name, year_from_path
+from soliloquy.operators.ranking import running_totals
 
 DEFAULT_DELIMITER = "-"
 LINE_INITIAL_DASH = "\n-"
@@ -46,12 +47,6 @@ def _check_delimiter(delimiter: str) -> None:
         raise ValueError("the delimiter must be non-empty and hold LF only as its first character")
 
 
-def _block_count(df: DataFrame, blocks: int | None) -> int:
-    if blocks is not None:
-        return max(1, int(blocks))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def index_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None) -> DataFrame:
     """Position of each line in its file and the delimiters that precede it.
 
@@ -62,46 +57,18 @@ def index_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: in
     """
     _check_delimiter(delimiter)
     narrow = lines.select(
-        "source_file", "line_uid", _occurrences(_counted_text(F.col("text"), delimiter), delimiter).alias("d")
-    )
-    # Range partitioning puts contiguous runs of each file into numbered, ordered blocks.
-    # It samples its input to choose the boundaries, so the block ids are fixed with a
-    # checkpoint to keep every later use of them consistent, even after a lost executor.
-    ranged = (
-        narrow.repartitionByRange(_block_count(lines, blocks), "source_file", "line_uid")
-        .withColumn("block", F.spark_partition_id())
-        .checkpoint()
-    )
-    per_block = ranged.groupBy("source_file", "block").agg(
-        F.count(F.lit(1)).alias("bn"), F.sum("d").alias("bd")
-    )
-    upto = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("source_file")
-    block_base = per_block.select(
-        "source_file",
-        "block",
-        (F.sum("bn").over(upto) - F.col("bn")).alias("line_base"),
-        (F.sum("bd").over(upto) - F.col("bd")).alias("delim_base"),
-        F.sum("bn").over(whole).alias("n_lines"),
-    )
-    in_block = Window.partitionBy("source_file", "block").orderBy("line_uid")
-    local = ranged.select(
         "source_file",
-        "block",
         "line_uid",
-        "d",
-        F.row_number().over(in_block).alias("ln"),
-        (F.sum("d").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("d")).alias("dl"),
+        _occurrences(_counted_text(F.col("text"), delimiter), delimiter).alias("delimiters"),
     )
-    # block_base has at most one row per (file, block): its size is bounded by the block
-    # count plus the file count, whatever the data volume.
-    return local.join(F.broadcast(block_base), ["source_file", "block"]).select(
+    totals = running_totals(narrow, ["source_file"], "line_uid", ["delimiters"], blocks)
+    return totals.select(
         "source_file",
         "line_uid",
-        (F.col("line_base") + F.col("ln")).cast("long").alias("line_no"),
-        F.col("n_lines").cast("long").alias("n_lines"),
-        (F.col("delim_base") + F.col("dl")).cast("long").alias("chunk_base"),
-        F.col("d").alias("delimiters"),
+        F.col("rank").alias("line_no"),
+        F.col("group_rows").alias("n_lines"),
+        F.col("delimiters_before").alias("chunk_base"),
+        "delimiters",
     )
 
 
@@ -160,10 +127,13 @@ def split_chunks(
     delimiter: str = DEFAULT_DELIMITER,
     limit: int | None = None,
     blocks: int | None = None,
+    first_text_line: bool = False,
 ) -> DataFrame:
     """Raw chunks of every file: ``source_file, chunk_no, chunk``, empty chunks included.
 
     Joining one file's chunks in ``chunk_no`` order with the delimiter gives its content.
+    With ``first_text_line`` a ``first_line_uid`` column names the line holding the
+    chunk's first non-whitespace character (null for a blank chunk).
     """
     pieces = chunk_pieces(lines, delimiter, limit, blocks)
     grouped = pieces.groupBy("source_file", "chunk_no").agg(
@@ -174,7 +144,11 @@ def split_chunks(
     chunk = F.array_join(F.col("parts.piece"), "")
     if delimiter.startswith("\n"):
         chunk = F.when(F.col("chunk_no") == 0, F.regexp_replace(chunk, "\\A\n", "")).otherwise(chunk)
-    return grouped.select("source_file", F.col("chunk_no").cast("long").alias("chunk_no"), chunk.alias("chunk"))
+    cols = ["source_file", F.col("chunk_no").cast("long").alias("chunk_no"), chunk.alias("chunk")]
+    if first_text_line:
+        with_text = F.filter(F.col("parts"), lambda p: has_text(p["piece"]))
+        cols.append(F.element_at(with_text, 1)["line_uid"].alias("first_line_uid"))
+    return grouped.select(*cols)
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -200,18 +174,21 @@ def extract_turns(
     record_limit: int | None = None,
     file_name_column: str | None = "file_name",
     blocks: int | None = None,
+    keep_first_line: bool = False,
 ) -> DataFrame:
     """Numbered speaker turns with provenance, from a lines table.
 
     Output: ``document_ref, content, metadata<family, year, source_file>, line_id`` and,
     unless ``file_name_column`` is None, the file name.  ``record_limit`` keeps chunks
     numbered below it in each file (blank chunks count toward the limit).
+    ``keep_first_line`` adds ``first_line_uid``, the line of the turn's first character.
     """
     good = accepted_lines(lines).drop("year")
-    chunks = split_chunks(good, delimiter, record_limit, blocks)
+    chunks = split_chunks(good, delimiter, record_limit, blocks, first_text_line=keep_first_line)
     content = strip_ws(F.col("chunk"))
+    extra = ["first_line_uid"] if keep_first_line else []
     turns = chunks.select(
-        "source_file", year_from_path("source_file").alias("year"), "chunk_no", content.alias("content")
+        "source_file", year_from_path("source_file").alias("year"), "chunk_no", content.alias("content"), *extra
     ).where(has_text(F.col("content")))
     cols = [
         F.concat(F.lit(prefix), F.lit("-"), F.col("year"), F.lit("-line-"), F.col("chunk_no").cast("string")).alias(
@@ -225,4 +202,4 @@ def extract_turns(
     ]
     if file_name_column:
         cols.append(file_name("source_file").alias(file_name_column))
-    return turns.select(*cols)
+    return turns.select(*cols, *extra)
