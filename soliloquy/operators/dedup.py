@@ -173,7 +173,9 @@ def candidate_edges(keys: DataFrame, id_col: str) -> DataFrame:
     aggregation, so a huge bucket is combined map-side before its shuffle.
     """
     mins = keys.groupBy("band", "bucket").agg(F.min(id_col).alias("dst"))
-    edges = keys.join(mins, ["band", "bucket"]).where(F.col(id_col) != F.col("dst"))
+    # Exploded key tables are far larger than the optimizer's estimate from the
+    # compressed input, so data-scale joins here are shuffle joins, never broadcasts.
+    edges = keys.join(mins.hint("merge"), ["band", "bucket"]).where(F.col(id_col) != F.col("dst"))
     return edges.select(F.col(id_col).alias("src"), "dst").distinct()
 
 
@@ -191,14 +193,14 @@ def _mins(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node's larger neighbours are re-linked to its smallest neighbour (or itself).
     m = _mins(edges).withColumnRenamed("src", "node")
-    joined = edges.join(m, edges["dst"] == m["node"], "left")
+    joined = edges.join(m.hint("merge"), edges["dst"] == m["node"], "left")
     return joined.select(edges["src"].alias("src"), F.coalesce(F.col("m"), edges["dst"]).alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # A node and its smaller neighbours are all linked to the smallest of them.
     m = _mins(edges)
-    relinked = edges.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    relinked = edges.join(m.hint("merge"), "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = m.select("src", F.col("m").alias("dst"))
     return relinked.where(F.col("src") != F.col("dst")).unionByName(own).distinct()
 
@@ -220,7 +222,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint()
         parents = e.select(F.col("dst").alias("node")).distinct()
         children = e.select(F.col("src").alias("node"))
-        chained = parents.join(children, "node", "left_semi")
+        chained = parents.join(children.hint("merge"), "node", "left_semi")
         shared = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         if chained.isEmpty() and shared.isEmpty():
             roots = parents.select("node", F.col("node").alias("group_id"))

@@ -91,7 +91,7 @@ def ref_edges(cands: DataFrame) -> DataFrame:
     refs = cands.select("dedup_id", "document_ref")
     a = refs.select(F.col("dedup_id").alias("src"), F.col("document_ref").alias("ref_a"))
     b = refs.select(F.col("dedup_id").alias("dst"), F.col("document_ref").alias("ref_b"))
-    named = edges.join(a, "src").join(b, "dst")
+    named = edges.join(a.hint("merge"), "src").join(b.hint("merge"), "dst")
     return named.select(
         F.least("ref_a", "ref_b").alias("src"), F.greatest("ref_a", "ref_b").alias("dst")
     ).distinct()
@@ -105,8 +105,10 @@ def candidate_edges(spark: SparkSession, root: str) -> DataFrame:
 def exact_jaccard(pairs: DataFrame, shingle_sets: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """Exact Jaccard similarity of each pair from distinct ``(id, shingle)`` rows."""
     sizes = shingle_sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    left = pairs.join(shingle_sets.withColumnRenamed("id", a), a)
-    common = left.join(shingle_sets.withColumnRenamed("id", b), [b, "shingle"], "left_semi")
+    # Shingle tables are far larger than the optimizer estimates from compressed input:
+    # shuffle joins, never broadcasts.
+    left = pairs.join(shingle_sets.withColumnRenamed("id", a).hint("merge"), a)
+    common = left.join(shingle_sets.withColumnRenamed("id", b).hint("merge"), [b, "shingle"], "left_semi")
     inter = common.groupBy(a, b).agg(F.count(F.lit(1)).alias("inter"))
     out = (
         pairs.join(inter, [a, b], "left")
@@ -133,7 +135,7 @@ def estimate_similarity(spark: SparkSession, root: str) -> DataFrame:
     sigs = D.minhash_signatures(cands, "document_ref", "content")
     s_a = sigs.select(F.col("document_ref").alias("src"), F.col("signature").alias("sa"))
     s_b = sigs.select(F.col("document_ref").alias("dst"), F.col("signature").alias("sb"))
-    est = edges.join(s_a, "src").join(s_b, "dst").select(
+    est = edges.join(s_a.hint("merge"), "src").join(s_b.hint("merge"), "dst").select(
         "src", "dst", D.signature_agreement(F.col("sa"), F.col("sb")).cast("double").alias("estimate")
     )
     jac = exact_jaccard(edges, distinct_shingles(cands, "document_ref", "content"))
@@ -180,7 +182,7 @@ def similar_pairs(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     sets = distinct_shingles(reps, "id", "content")
     freq = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"))
     sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    ordered = sets.join(freq, "shingle").join(sizes, "id")
+    ordered = sets.join(freq.hint("merge"), "shingle").join(sizes.hint("merge"), "id")
     from pyspark.sql import Window
 
     w = Window.partitionBy("id").orderBy("df", "shingle")
@@ -189,7 +191,7 @@ def similar_pairs(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     pa = prefix.select(F.col("id").alias("a"), "shingle", F.col("n").alias("na"))
     pb = prefix.select(F.col("id").alias("b"), "shingle", F.col("n").alias("nb"))
     cand = (
-        pa.join(pb, "shingle")
+        pa.join(pb.hint("merge"), "shingle")
         .where((F.col("a") < F.col("b")) & (F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(threshold)))
         .select("a", "b")
         .distinct()
