@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soliloquy.functions.cleaning import has_text, strip_ws
@@ -50,17 +50,20 @@ def _check_delimiter(delimiter: str) -> None:
 def index_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None) -> DataFrame:
     """Position of each line in its file and the delimiters that precede it.
 
-    Input: ``source_file, line_uid, text`` with one row per line.  Output:
+    Input: ``source_file, line_uid, text``, one row per line; rows repeated with the
+    same ``(source_file, line_uid)`` count once.  Output:
     ``source_file, line_uid, line_no`` (1-based), ``n_lines`` (lines in the file),
     ``chunk_base`` (delimiters in all earlier lines of the file) and ``delimiters`` (in
     this line).  ``blocks`` sets the number of ordered blocks of the prefix sum.
     """
     _check_delimiter(delimiter)
+    # Repeated rows (a shard landed twice) count once.  Deduplicating this narrow
+    # projection is a hash aggregation over two longs and a name, never over the text.
     narrow = lines.select(
         "source_file",
         "line_uid",
         _occurrences(_counted_text(F.col("text"), delimiter), delimiter).alias("delimiters"),
-    )
+    ).dropDuplicates(["source_file", "line_uid"])
     totals = running_totals(narrow, ["source_file"], "line_uid", ["delimiters"], blocks)
     return totals.select(
         "source_file",
@@ -83,9 +86,14 @@ def normalize_line_end(text: Column, is_last_line: Column) -> Column:
 
 
 def numbered_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None) -> DataFrame:
-    """Lines with their 1-based ``line_no``, normalized ``text`` and delimiter offsets."""
+    """Lines with their 1-based ``line_no``, normalized ``text`` and delimiter offsets.
+
+    A repeated input row appears as often as it was given.
+    """
     idx = index_lines(lines, delimiter, blocks)
-    joined = lines.join(idx, ["source_file", "line_uid"])
+    # The narrow index is the hashed build side, so the text is shuffled once and never
+    # sorted here.  Repeated input rows stay repeated.
+    joined = lines.join(idx.hint("shuffle_hash"), ["source_file", "line_uid"])
     return joined.select(
         "source_file",
         "line_uid",
@@ -136,8 +144,10 @@ def split_chunks(
     chunk's first non-whitespace character (null for a blank chunk).
     """
     pieces = chunk_pieces(lines, delimiter, limit, blocks)
+    # Each line gives one piece to a chunk, so (line_uid, piece) is unique per line and
+    # array_distinct removes exactly the copies of repeated input rows.
     grouped = pieces.groupBy("source_file", "chunk_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_uid", "piece"))).alias("parts")
+        F.array_distinct(F.array_sort(F.collect_list(F.struct("line_uid", "piece")))).alias("parts")
     )
     # A chunk of the file's first line starts with the artificial LF of a line-initial
     # delimiter; it is not part of the content.
@@ -151,19 +161,28 @@ def split_chunks(
     return grouped.select(*cols)
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Lines of files whose name gives a release year, with that ``year``.
+def accepted_files(lines: DataFrame) -> DataFrame:
+    """``source_file, year`` of each file whose name gives a release year.
 
-    Two accepted files with the same year would produce colliding turn refs, so that is
-    an error.  The check reads only the distinct file names.
+    Two such files with the same year would give colliding turn refs, so the job fails
+    when it meets one.  The table has one row per file; the check runs inside the plan,
+    on the per-file aggregate, without a separate pass over the data.
     """
-    with_year = lines.withColumn("year", year_from_path("source_file"))
-    files = with_year.where(F.col("year").isNotNull()).select("source_file", "year").distinct()
-    clashes = files.groupBy("year").agg(F.collect_list("source_file").alias("files")).where(F.size("files") > 1)
-    found = clashes.take(1)
-    if found:
-        raise ValueError(f"two dump files give release year {found[0]['year']}: {sorted(found[0]['files'])}")
-    return with_year.where(F.col("year").isNotNull())
+    files = (
+        lines.groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("source_file", year_from_path("source_file").alias("year"))
+        .where(F.col("year").isNotNull())
+    )
+    counted = files.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("year")))
+    clash = F.raise_error(F.concat(F.lit("two dump files give release year "), F.col("year")))
+    return counted.where(F.when(F.col("_files") > 1, clash).otherwise(F.lit(True))).select("source_file", "year")
+
+
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """Lines of files whose name gives a release year, with that ``year``."""
+    # One row per accepted dump file.
+    return lines.join(F.broadcast(accepted_files(lines)), "source_file")
 
 
 def extract_turns(

@@ -9,7 +9,7 @@ from soliloquy.functions import cleaning as C
 from soliloquy.functions.release import year_from_path
 from soliloquy.operators import custom, monologues, turns
 from soliloquy.plans import tables
-from soliloquy.plans.extraction import distinct_turns, dump_turns, landed_lines
+from soliloquy.plans.extraction import distinct_turns, dump_turns, raw_lines
 
 MIN_WORDS = monologues.DEFAULT_MIN_WORDS
 # Lower bounds of the word-count bins of the length histogram.
@@ -147,8 +147,7 @@ def corpus_stats_by_release(spark: SparkSession, root: str) -> DataFrame:
 
 def release_yield(spark: SparkSession, root: str, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines, chunks, turns and monologue candidates yielded by each accepted file."""
-    lines = landed_lines(spark, root)
-    good = turns.accepted_lines(lines).drop("year")
+    good = turns.accepted_lines(raw_lines(spark, root)).drop("year")
     chunks = turns.split_chunks(good)
     content = C.strip_ws(F.col("chunk"))
     per_chunk = chunks.select("source_file", content.alias("content")).select(
@@ -163,7 +162,7 @@ def release_yield(spark: SparkSession, root: str, min_words: int = MIN_WORDS) ->
         F.sum(F.when(is_mono, 1).otherwise(0)).cast("long").alias("monologues"),
         F.coalesce(F.sum(F.when(is_mono, F.col("w"))), F.lit(0)).cast("long").alias("words"),
     )
-    line_counts = good.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    line_counts = good.groupBy("source_file").agg(F.count_distinct("line_uid").alias("lines"))
     return per_file.join(line_counts, "source_file").select(
         year_from_path("source_file").alias("year"),
         F.col("lines").cast("long"),

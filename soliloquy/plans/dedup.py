@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from soliloquy.operators import dedup as D
 from soliloquy.operators import monologues
 from soliloquy.plans import tables
-from soliloquy.plans.extraction import distinct_turns, dump_turns, landed_lines
+from soliloquy.plans.extraction import distinct_turns, dump_turns, raw_lines
 from soliloquy.plans.language import clean_and_identify, fitted_model
 from soliloquy.plans.stages import write_table
 from soliloquy.session import run_dir
@@ -302,7 +302,7 @@ def curate(
         raise ValueError("a saved stage table must be named to start from it")
     if start_from is None:
         turn_table = write_table(
-            T.extract_turns(landed_lines(spark, root), prefix, family, record_limit=record_limit), f"{out_dir}/turns"
+            T.extract_turns(raw_lines(spark, root), prefix, family, record_limit=record_limit), f"{out_dir}/turns"
         )
     elif start_from == "turns":
         turn_table = distinct_turns(spark.read.schema(tables.TURNS_SCHEMA).parquet(saved_table))

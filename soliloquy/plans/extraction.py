@@ -30,10 +30,16 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines_from_landed(tables.dump_lines(spark, root))
 
 
+def raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines as stored, repeated shards included; turn extraction counts each
+    ``line_uid`` once by itself, without a separate pass over the text."""
+    return tables.dump_lines(spark, root).select("source_file", "line_uid", "text")
+
+
 def dump_turns(spark: SparkSession, root: str, **options) -> DataFrame:
     """The turn table of all accepted dump files."""
     opts = {"prefix": PREFIX, "family": FAMILY, **options}
-    return turns.extract_turns(landed_lines(spark, root), **opts)
+    return turns.extract_turns(raw_lines(spark, root), **opts)
 
 
 def distinct_turns(saved: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def release_from_path(spark: SparkSession, root: str) -> DataFrame:
 
 def split_turns(spark: SparkSession, root: str) -> DataFrame:
     """Raw hyphen-separated chunks of every file, rejected names included."""
-    return turns.split_chunks(landed_lines(spark, root))
+    return turns.split_chunks(raw_lines(spark, root))
 
 
 def extract_turns(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +101,7 @@ def extract_records(spark: SparkSession, root: str) -> DataFrame:
     The splitter cuts a chunk at LF; the extractor trims each line, drops blank ones
     and keeps its provenance, giving one record per non-blank line of each turn.
     """
-    chunks = turns.split_chunks(turns.accepted_lines(landed_lines(spark, root)).drop("year"))
+    chunks = turns.split_chunks(turns.accepted_lines(raw_lines(spark, root)).drop("year"))
 
     def extractor(rows: DataFrame) -> DataFrame:
         content = strip_ws(F.col("record"))

@@ -59,8 +59,8 @@ def test_bad_names_rejected_and_year_clash_fails(spark):
     clash = _lines(spark, "v2016-es.txt", "- x").unionByName(_lines(spark, "v2016/mono/es.txt.gz", "- y", 100))
     try:
         T.extract_turns(clash).collect()
-    except ValueError as e:
-        assert "2016" in str(e)
+    except Exception as e:
+        assert "two dump files give release year 2016" in str(e)
     else:
         raise AssertionError("two files for one year must fail")
 
@@ -109,6 +109,14 @@ def test_first_text_line(spark):
     assert [(r.content, r.first_line_uid) for r in got] == [("Hola\nmundo", 2)]
 
 
+def test_repeated_rows_count_once(spark):
+    once = _lines(spark, "v2016-es.txt", FILE * 3)
+    twice = once.unionByName(once.where(F.col("line_uid") % 2 == 0))
+    a = sorted(tuple(r) for r in T.split_chunks(once).collect())
+    b = sorted(tuple(r) for r in T.split_chunks(twice).collect())
+    assert a == b
+
+
 def test_odd_tables_extract(spark, data_root):
     from soliloquy.plans.extraction import dump_turns
 
