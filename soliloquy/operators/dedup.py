@@ -17,7 +17,6 @@ SHINGLE_CHARS = 24
 NUM_BANDS = 20
 ROWS_PER_BAND = 13
 SEED = 42
-MERSENNE_31 = (1 << 31) - 1
 LINE_BITS = 40
 
 
@@ -68,56 +67,60 @@ def char_shingles(df: DataFrame, id_col: str, text_col: str, k: int = SHINGLE_CH
 # --- MinHash ---------------------------------------------------------------------------
 
 
-def _coefficients(num_hashes: int, seed: int) -> tuple[np.ndarray, ...]:
+def _coefficients(num_hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.uint64]:
     rng = np.random.default_rng(seed)
-    p = MERSENNE_31
-    a = rng.integers(1, p, size=num_hashes, dtype=np.int64)
-    b = rng.integers(1, p, size=num_hashes, dtype=np.int64)
-    c = rng.integers(0, p, size=num_hashes, dtype=np.int64)
-    bases = rng.integers(1 << 20, p, size=2, dtype=np.int64)
-    return a, b, c, bases
+    a = rng.integers(0, 1 << 63, size=num_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 1 << 63, size=num_hashes, dtype=np.uint64)
+    base = np.uint64(rng.integers(1 << 32, 1 << 62, dtype=np.uint64) | np.uint64(1))
+    return a, b, base
 
 
-def _shingle_keys(text: str, k: int, bases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 31-bit polynomial hashes of every k-character shingle."""
-    cps = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
+def _shingle_hashes(text: str, k: int, base: np.uint64) -> np.ndarray:
+    """Distinct 64-bit hashes of the k-character shingles of a text.
+
+    A polynomial over code points (wrapping at 2^64), finished with the splitmix64
+    mixer so every bit depends on every character.  A text shorter than k characters
+    is one shingle.
+    """
+    cps = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     n = len(cps)
     width = k if n >= k else n
     count = n - width + 1
-    p = MERSENNE_31
-    h1 = np.zeros(count, dtype=np.int64)
-    h2 = np.zeros(count, dtype=np.int64)
+    h = np.zeros(count, dtype=np.uint64)
     for j in range(width):
-        window = cps[j : j + count]
-        h1 = (h1 * bases[0] + window) % p
-        h2 = (h2 * bases[1] + window) % p
-    keys = np.unique(h1 * (1 << 31) + h2)
-    return keys >> 31, keys & p
+        h = h * base + cps[j : j + count]
+    h ^= h >> np.uint64(30)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return np.unique(h)
 
 
 def minhash_values(
-    text: str | None, num_hashes: int, k: int, coeffs: tuple[np.ndarray, ...], block: int = 2048
+    text: str | None, num_hashes: int, k: int, coeffs: tuple, block: int = 4096
 ) -> np.ndarray | None:
-    """Signature of one text: per hash function, the minimum over its distinct shingles."""
+    """Signature of one text: per hash function, the minimum over its distinct shingles.
+
+    Hash function i is the multiply-add-shift hash ``(a_i * x + b_i) mod 2^64 >> 33``
+    (a_i odd), a 2-universal family, giving 31-bit values.
+    """
     if text is None or len(text) == 0:
         return None
-    a, b, c, bases = coeffs
-    k1, k2 = _shingle_keys(text, k, bases)
-    p = MERSENNE_31
-    best = np.full(num_hashes, p, dtype=np.int64)
-    for start in range(0, len(k1), block):
-        x1 = k1[start : start + block]
-        x2 = k2[start : start + block]
-        vals = ((a[:, None] * x1[None, :]) % p + (b[:, None] * x2[None, :]) % p + c[:, None]) % p
+    a, b, base = coeffs
+    x = _shingle_hashes(text, k, base)
+    shift = np.uint64(33)
+    best = np.full(num_hashes, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for start in range(0, len(x), block):
+        vals = (a[:, None] * x[None, start : start + block] + b[:, None]) >> shift
         np.minimum(best, vals.min(axis=1), out=best)
-    return best
+    return best.astype(np.int64)
 
 
 def minhash_udf(num_hashes: int = NUM_BANDS * ROWS_PER_BAND, k: int = SHINGLE_CHARS, seed: int = SEED):
     """A vectorised pandas UDF mapping text to its ``array<bigint>`` MinHash signature.
 
-    Hash function i is ``(a_i * h1 + b_i * h2 + c_i) mod (2^31 - 1)`` over the two
-    31-bit polynomial hashes of a shingle, with coefficients drawn from ``seed``.
+    The coefficients are drawn from ``seed``, so signatures are reproducible.
     """
     coeffs = _coefficients(num_hashes, seed)
 
@@ -126,7 +129,7 @@ def minhash_udf(num_hashes: int = NUM_BANDS * ROWS_PER_BAND, k: int = SHINGLE_CH
         out = []
         for t in texts:
             sig = minhash_values(t, num_hashes, k, coeffs)
-            out.append(None if sig is None else sig.tolist())
+            out.append(None if sig is None else sig)
         return pd.Series(out, dtype=object)
 
     return signature
