@@ -35,11 +35,13 @@ def _occurrences(text: Column, delimiter: str) -> Column:
 
 
 def _counted_text(text: Column, delimiter: str) -> Column:
-    # The text a line contributes when counting delimiters.  Every CR becomes LF (a
-    # final CR either vanishes or ends the file, and neither can start a delimiter), and
-    # a delimiter that begins with LF sees the LF joining the line to the one before.
-    t = F.regexp_replace(text, "\r", "\n")
-    return F.concat(F.lit("\n"), t) if delimiter.startswith("\n") else t
+    # The text a line contributes when counting delimiters.  A delimiter without LF is
+    # counted on the text as it is.  One that begins with LF sees every CR as LF (a final
+    # CR either vanishes or ends the file, and neither can start a delimiter) and the LF
+    # joining the line to the one before.
+    if not delimiter.startswith("\n"):
+        return text
+    return F.concat(F.lit("\n"), F.replace(text, F.lit("\r"), F.lit("\n")))
 
 
 def _check_delimiter(delimiter: str) -> None:
@@ -81,8 +83,9 @@ def normalize_line_end(text: Column, is_last_line: Column) -> Column:
     The LF that joins a line to the next turns a final CR into CR LF, so the final CR
     goes; on the file's last line it becomes LF.  Every other CR becomes LF.
     """
-    kept = F.when(is_last_line, text).otherwise(F.regexp_replace(text, "\r\\z", ""))
-    return F.regexp_replace(kept, "\r", "\n")
+    final_cr = text.endswith("\r") & ~is_last_line
+    kept = F.when(final_cr, F.substring(text, F.lit(1), F.length(text) - F.lit(1))).otherwise(text)
+    return F.replace(kept, F.lit("\r"), F.lit("\n"))
 
 
 def numbered_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None) -> DataFrame:
