@@ -45,22 +45,15 @@ def strip_leading_timestamp(c: Column | str) -> Column:
 
 def strip_trailing_timestamp(c: Column | str) -> Column:
     """Delete a trailing 'N HH:' fragment ('Hasta luego. 41 00:' -> 'Hasta luego.')."""
-    c = _col(c)
-    # Only a text ending in ':' and optional whitespace can match; the guard keeps the
-    # regular expression off the vast majority of rows.
-    return F.when(c.rlike(f":{P.WS}*+\\z"), _replace(c, P.TRAILING_TIMECODE)).otherwise(c)
+    return _replace(_col(c), P.TRAILING_TIMECODE)
 
 
 def strip_html_tags(c: Column | str) -> Column:
     """Delete every non-empty '<...>' tag, across lines, without inserting a space."""
-    c = _col(c)
-    # No tag can start after the last '>', so the pattern only runs on the text up to
-    # it.  This keeps a long run of '<' without a closing '>' from costing quadratic time.
-    from_end = F.instr(F.reverse(c), ">")
-    cut = F.length(c) - from_end + F.lit(1)
-    head = F.substring(c, F.lit(1), cut)
-    tail = F.substring(c, cut + F.lit(1), F.length(c))
-    return F.when(from_end > 0, F.concat(_replace(head, P.HTML_TAG), tail)).otherwise(c)
+    # The second branch matches a '<' with no '>' anywhere after it and keeps it with the
+    # rest of the text, so a long run of '<' at the end is passed in one step instead of
+    # being rescanned from every '<'.
+    return _replace(_col(c), P.HTML_TAG_OR_TAIL, "$1")
 
 
 def strip_html_entities(c: Column | str) -> Column:
@@ -105,16 +98,6 @@ def clean_text(c: Column | str, rules: Sequence[str] | None = None) -> Column:
     return out
 
 
-def clean_steps(c: Column | str, rules: Sequence[str] | None = None) -> list[tuple[str, Column]]:
-    """The text after each rule, in order, for auditing which rule changed what."""
-    out = _col(c)
-    steps = []
-    for name in _pick(rules):
-        out = RULES[name](out)
-        steps.append((name, out))
-    return steps
-
-
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode whitespace at both ends, keeping inner line breaks."""
     return _replace(_col(c), P.TRIM)

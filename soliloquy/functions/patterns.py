@@ -37,8 +37,11 @@ TRAILING_TIMECODE = (
     rf"(?<!{WS})(?:(?<!{DIGIT})|(?={WS}))"
     rf"{WS}*{DIGIT}+{WS}*{DIGIT}{{2}}:{WS}*+\z"
 )
-# 6. Any non-empty angle-bracket tag, across lines.
+# 6. Any non-empty angle-bracket tag, across lines.  HTML_TAG_OR_TAIL also matches (as
+#    group 1) a '<' with no '>' after it together with the rest of the text; replacing by
+#    "$1" deletes tags and keeps that tail, in linear time.
 HTML_TAG = r"<[^>]++>"
+HTML_TAG_OR_TAIL = r"<[^>]++>|(<[^>]*+\z)"
 # 7. Named and decimal entities; hexadecimal ones are not matched.
 HTML_ENTITY = rf"&{WORD}++;|&#{DIGIT}++;"
 # 8. Whitespace runs.
