@@ -209,9 +209,11 @@ def extract_turns(
     chunks = split_chunks(good, delimiter, record_limit, blocks, first_text_line=keep_first_line)
     content = strip_ws(F.col("chunk"))
     extra = ["first_line_uid"] if keep_first_line else []
-    turns = chunks.select(
+    # Trimming cannot change whether a chunk has a non-whitespace character, so blank
+    # chunks are dropped before the trim is computed.
+    turns = chunks.where(has_text(F.col("chunk"))).select(
         "source_file", year_from_path("source_file").alias("year"), "chunk_no", content.alias("content"), *extra
-    ).where(has_text(F.col("content")))
+    )
     cols = [
         F.concat(F.lit(prefix), F.lit("-"), F.col("year"), F.lit("-line-"), F.col("chunk_no").cast("string")).alias(
             "document_ref"
