@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soliloquy.session import checkpoint_dir
+
 SHINGLE_CHARS = 24
 NUM_BANDS = 20
 ROWS_PER_BAND = 13
@@ -217,6 +219,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     stops when every node has one parent and every parent is a root, i.e. when the edges
     form stars around each component's minimum, and raises :class:`NotConverged` rather than return other labels.
     """
+    checkpoint_dir(edges.sparkSession)
     e = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct()

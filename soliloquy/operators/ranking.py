@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from soliloquy.session import checkpoint_dir
+
 
 def _block_count(df: DataFrame, blocks: int | None) -> int:
     if blocks is not None:
@@ -35,6 +37,7 @@ def running_totals(
     ``order`` must be unique within a group.  The result keeps every input column.
     """
     group = list(group)
+    checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(_block_count(df, blocks), *group, order)
         .withColumn("_block", F.spark_partition_id())
