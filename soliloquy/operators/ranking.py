@@ -41,9 +41,10 @@ def running_totals(
     ranged = (
         df.repartitionByRange(_block_count(df, blocks), *group, order)
         .withColumn("_block", F.spark_partition_id())
-        # Range boundaries come from a sample, so the block ids are fixed with a
-        # checkpoint before two branches of the plan read them.
-        .checkpoint()
+        # Range boundaries come from a sample, so both branches below must read one
+        # materialized result: the checkpointed RDD fixes the partitioner once, and its
+        # files cut the lineage after the first use.
+        .checkpoint(eager=False)
     )
     block_aggs = [F.count(F.lit(1)).alias("_bn")] + [F.sum(c).alias(f"_b_{c}") for c in sums]
     per_block = ranged.groupBy(*group, "_block").agg(*block_aggs)
