@@ -20,6 +20,7 @@ NUM_BANDS = 20
 ROWS_PER_BAND = 13
 SEED = 42
 LINE_BITS = 40
+_MASK64 = (1 << 64) - 1
 
 
 # --- ids -------------------------------------------------------------------------------
@@ -77,46 +78,73 @@ def _coefficients(num_hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray, n
     return a, b, base
 
 
-def _shingle_hashes(text: str, k: int, base: np.uint64) -> np.ndarray:
-    """Distinct 64-bit hashes of the k-character shingles of a text.
+def _inverse(odd: np.uint64) -> np.uint64:
+    """Multiplicative inverse of an odd number modulo 2^64 (Newton iteration)."""
+    v = int(odd)
+    inv = v
+    for _ in range(6):
+        inv = (inv * (2 - v * inv)) & _MASK64
+    return np.uint64(inv)
+
+
+def _powers(x: np.uint64, n: int) -> np.ndarray:
+    """``x**0 .. x**(n-1)`` modulo 2^64."""
+    p = np.full(n, x, dtype=np.uint64)
+    p[0] = 1
+    return np.cumprod(p, dtype=np.uint64)
 
-    A polynomial over code points (wrapping at 2^64), finished with the splitmix64
-    mixer so every bit depends on every character.  A text shorter than k characters
-    is one shingle.
+
+def _shingle_hashes(text: str, k: int, base: np.uint64) -> np.ndarray:
+    """64-bit hashes of the k-character shingles of a text, one per position.
+
+    The hash of a shingle is the polynomial ``sum c_j * base^(k-1-j)`` over its code
+    points (wrapping at 2^64), finished with the splitmix64 mixer so every bit depends
+    on every character.  Because ``base`` is odd it is invertible modulo 2^64, so all
+    polynomials come from one prefix sum of ``c_j * base^-j``: a few vector passes
+    instead of k.  A text shorter than k characters is one shingle.  Repeated shingles
+    are kept; they cannot change a minimum.
     """
     cps = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     n = len(cps)
     width = k if n >= k else n
     count = n - width + 1
-    h = np.zeros(count, dtype=np.uint64)
-    for j in range(width):
-        h = h * base + cps[j : j + count]
-    h ^= h >> np.uint64(30)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    h ^= h >> np.uint64(27)
-    h *= np.uint64(0x94D049BB133111EB)
-    h ^= h >> np.uint64(31)
-    return np.unique(h)
+    with np.errstate(over="ignore"):
+        prefix = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(cps * _powers(_inverse(base), n), out=prefix[1:])
+        h = (prefix[width:] - prefix[:count]) * _powers(base, n)[width - 1 :]
+        h ^= h >> np.uint64(30)
+        h *= np.uint64(0xBF58476D1CE4E5B9)
+        h ^= h >> np.uint64(27)
+        h *= np.uint64(0x94D049BB133111EB)
+        h ^= h >> np.uint64(31)
+    return h
 
 
 def minhash_values(
-    text: str | None, num_hashes: int, k: int, coeffs: tuple, block: int = 4096
+    text: str | None, num_hashes: int, k: int, coeffs: tuple, block: int = 128
 ) -> np.ndarray | None:
-    """Signature of one text: per hash function, the minimum over its distinct shingles.
+    """Signature of one text: per hash function, the minimum over its shingles.
 
     Hash function i is the multiply-add-shift hash ``(a_i * x + b_i) mod 2^64 >> 33``
-    (a_i odd), a 2-universal family, giving 31-bit values.
+    (a_i odd), a 2-universal family, giving 31-bit values.  The shift is monotone, so
+    it is applied once to the minimum.  Shingles are taken ``block`` at a time so the
+    ``num_hashes x block`` work array stays in cache.
     """
     if text is None or len(text) == 0:
         return None
     a, b, base = coeffs
     x = _shingle_hashes(text, k, base)
-    shift = np.uint64(33)
+    a_col, b_col = a[:, None], b[:, None]
+    work = np.empty((num_hashes, block), dtype=np.uint64)
     best = np.full(num_hashes, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(x), block):
-        vals = (a[:, None] * x[None, start : start + block] + b[:, None]) >> shift
-        np.minimum(best, vals.min(axis=1), out=best)
-    return best.astype(np.int64)
+    with np.errstate(over="ignore"):
+        for start in range(0, len(x), block):
+            part = x[start : start + block]
+            out = work[:, : len(part)]
+            np.multiply(a_col, part[None, :], out=out)
+            np.add(out, b_col, out=out)
+            np.minimum(best, out.min(axis=1), out=best)
+    return (best >> np.uint64(33)).astype(np.int64)
 
 
 def minhash_udf(num_hashes: int = NUM_BANDS * ROWS_PER_BAND, k: int = SHINGLE_CHARS, seed: int = SEED):
