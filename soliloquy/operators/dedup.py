@@ -7,6 +7,8 @@ table, and the corpus meets the id table once, in an anti join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -172,22 +174,33 @@ def minhash_signatures(
     num_hashes: int = NUM_BANDS * ROWS_PER_BAND,
     k: int = SHINGLE_CHARS,
     seed: int = SEED,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``id, signature`` for each row with a non-empty text."""
+    """``id, [keep...], signature`` for each row with a non-empty text."""
     sig = minhash_udf(num_hashes, k, seed)
-    return df.where(F.length(F.col(text_col)) > 0).select(id_col, sig(F.col(text_col)).alias("signature"))
+    return df.where(F.length(F.col(text_col)) > 0).select(id_col, *keep, sig(F.col(text_col)).alias("signature"))
 
 
 # --- LSH -------------------------------------------------------------------------------
 
 
-def band_keys(signatures: DataFrame, id_col: str, bands: int = NUM_BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``id, band, bucket`` (bucket a 64-bit hash of the band's values)."""
+def band_keys(
+    signatures: DataFrame,
+    id_col: str,
+    bands: int = NUM_BANDS,
+    rows: int = ROWS_PER_BAND,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """``id, [scope...], band, bucket`` (bucket a 64-bit hash of the band's values).
+
+    ``scope`` names columns of ``signatures`` that become part of every bucket key, so
+    only rows with equal scope values can share a bucket (for example, one release).
+    """
     keys = F.array(
         *[F.xxhash64(F.lit(b), F.slice(F.col("signature"), b * rows + 1, rows)) for b in range(bands)]
     )
-    return signatures.select(id_col, F.posexplode(keys).alias("band", "bucket")).select(
-        id_col, F.col("band").cast("int").alias("band"), "bucket"
+    return signatures.select(id_col, *scope, F.posexplode(keys).alias("band", "bucket")).select(
+        id_col, *scope, F.col("band").cast("int").alias("band"), "bucket"
     )
 
 
@@ -202,13 +215,15 @@ def candidate_edges(keys: DataFrame, id_col: str) -> DataFrame:
     """Edges ``src > dst`` linking each bucket member to the bucket's smallest id.
 
     A bucket of k members contributes k - 1 edges, and the union over bands has the
-    same connected components as "shares a bucket".  The per-bucket minimum is a partial
-    aggregation, so a huge bucket is combined map-side before its shuffle.
+    same connected components as "shares a bucket".  Every column of ``keys`` but the id
+    is part of the bucket key (scope columns included).  The per-bucket minimum is a
+    partial aggregation, so a huge bucket is combined map-side before its shuffle.
     """
-    mins = keys.groupBy("band", "bucket").agg(F.min(id_col).alias("dst"))
+    key_cols = [c for c in keys.columns if c != id_col]
+    mins = keys.groupBy(*key_cols).agg(F.min(id_col).alias("dst"))
     # Exploded key tables are far larger than the optimizer's estimate from the
     # compressed input, so data-scale joins here are shuffle joins, never broadcasts.
-    edges = keys.join(mins.hint("merge"), ["band", "bucket"]).where(F.col(id_col) != F.col("dst"))
+    edges = keys.join(mins.hint("merge"), key_cols).where(F.col(id_col) != F.col("dst"))
     return edges.select(F.col(id_col).alias("src"), "dst").distinct()
 
 

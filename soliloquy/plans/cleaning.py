@@ -192,6 +192,53 @@ def monologues_per_subtitle(spark: SparkSession, root: str, min_words: int = MIN
     )
 
 
+def length_outliers(turn_table: DataFrame, share: float = 0.99, accuracy: int = 10_000) -> DataFrame:
+    """Turns whose cleaned length in characters exceeds their release's ``share`` percentile.
+
+    The percentile is ``percentile_approx`` per year: a mergeable quantile sketch, built
+    as a partial aggregation, so a release holding most of the turns never sends its
+    lengths to one task (its rank error is at most turns / ``accuracy``).  The small
+    per-year threshold table is joined back by broadcast.
+    """
+    cleaned = C.clean_text(F.col("content"))
+    sized = turn_table.select(
+        "document_ref",
+        F.col("metadata.year").alias("year"),
+        "line_id",
+        F.explode(F.array(cleaned)).alias("_clean"),
+    ).select(
+        "document_ref",
+        "year",
+        "line_id",
+        F.length("_clean").alias("chars"),
+        C.word_count(F.col("_clean")).alias("words"),
+    )
+    thresholds = sized.groupBy("year").agg(
+        F.percentile_approx("chars", F.lit(float(share)), F.lit(int(accuracy))).alias("threshold_chars"),
+        F.count(F.lit(1)).alias("release_turns"),
+    )
+    # One row per release year.
+    out = sized.join(F.broadcast(thresholds), "year").where(F.col("chars") > F.col("threshold_chars"))
+    return out.select(
+        "document_ref",
+        "year",
+        "line_id",
+        F.col("chars").cast("long").alias("chars"),
+        F.col("words").cast("long").alias("words"),
+        F.col("threshold_chars").cast("long").alias("threshold_chars"),
+        F.col("release_turns").cast("long").alias("release_turns"),
+    )
+
+
+def turn_length_outliers(spark: SparkSession, root: str, share: float = 0.99) -> DataFrame:
+    """Turns of the dumps longer, after cleaning, than their release's 99th percentile.
+
+    Runaway chunks (a file or passage without hyphens becomes one huge turn) show up here
+    with their size, so they can be audited before they reach the corpus.
+    """
+    return length_outliers(dump_turns(spark, root), share)
+
+
 def score_filter(spark: SparkSession, root: str, min_share: float = 0.5) -> DataFrame:
     """A caller-supplied scorer and predicate over saved turns: the share of letters.
 

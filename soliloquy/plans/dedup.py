@@ -29,10 +29,15 @@ def candidates_with_ids(spark: SparkSession, root: str) -> DataFrame:
     return cands.withColumn("dedup_id", D.dedup_id(F.col("year"), F.col("line_id")))
 
 
-def components_of(rows: DataFrame, id_col: str = "dedup_id", text_col: str = "content") -> DataFrame:
-    """``node, group_id`` for linked rows (components of the LSH candidate edges)."""
-    sigs = D.minhash_signatures(rows, id_col, text_col)
-    edges = D.candidate_edges(D.band_keys(sigs, id_col), id_col)
+def components_of(
+    rows: DataFrame, id_col: str = "dedup_id", text_col: str = "content", scope: Sequence[str] = ()
+) -> DataFrame:
+    """``node, group_id`` for linked rows (components of the LSH candidate edges).
+
+    With ``scope`` columns, only rows with equal values there can be linked.
+    """
+    sigs = D.minhash_signatures(rows, id_col, text_col, keep=scope)
+    edges = D.candidate_edges(D.band_keys(sigs, id_col, scope=scope), id_col)
     return D.connected_components(edges)
 
 
@@ -48,18 +53,23 @@ class DedupResult:
     duplicate_ids: DataFrame
 
 
-def deduplicate(corpus: DataFrame, out_dir: str) -> DedupResult:
+def deduplicate(corpus: DataFrame, out_dir: str, within_release: bool = False) -> DedupResult:
     """Remove near-duplicate rows of a monologue table, keeping one row per group.
 
     The table gets stable ids from ``(year, line_id)``; the ids of every group member
     but the smallest (earliest release, then earliest turn) are written to
     ``{out_dir}/duplicate_ids``, and the corpus minus those ids to ``{out_dir}/final``.
-    Identification and removal use the same ids, so removal cannot drift.
+    Identification and removal use the same ids, so removal cannot drift.  With
+    ``within_release`` the release year is part of every bucket key, so groups never
+    span two releases.
     """
     with_id = corpus.withColumn("dedup_id", D.dedup_id(F.col("metadata.year"), F.col("line_id")))
-    comps = components_of(with_id)
+    scope = ["_release"] if within_release else []
+    if within_release:
+        with_id = with_id.withColumn("_release", F.col("metadata.year"))
+    comps = components_of(with_id, scope=scope)
     ids = write_table(D.duplicate_ids(comps), f"{out_dir}/duplicate_ids")
-    final = D.remove_ids(with_id, ids, "dedup_id", "dedup_id").select(*corpus.columns)
+    final = D.remove_ids(with_id.drop(*scope), ids, "dedup_id", "dedup_id").select(*corpus.columns)
     return DedupResult(write_table(final, f"{out_dir}/final"), ids)
 
 
@@ -248,6 +258,20 @@ def dedup_monologues(spark: SparkSession, root: str) -> DataFrame:
     return deduplicate(mono, out).final
 
 
+def dedup_within_release(spark: SparkSession, root: str) -> DataFrame:
+    """The monologues with near-duplicates removed inside each release year only.
+
+    The same signatures and bands as the cross-release run, with the year added to every
+    bucket key: a text repeated across releases keeps one copy per release.  Comparing
+    it with ``dedup_monologues`` shows how much of the removal is cross-release.
+    """
+    out = run_dir(spark, "dedup-within-release")
+    mono = write_table(
+        clean_and_identify(spark, dump_turns(spark, root), fitted_model(spark, root)), f"{out}/monologues"
+    )
+    return deduplicate(mono, out, within_release=True).final
+
+
 def final_corpus_stats(spark: SparkSession, root: str) -> DataFrame:
     """Document count, total words and mean words of the final corpus."""
     from soliloquy.plans.cleaning import stats

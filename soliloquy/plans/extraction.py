@@ -194,6 +194,26 @@ def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
     return write_table(bad, f"{run_dir(spark, 'quarantine')}/quarantined_lines")
 
 
+def quarantine_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, lines and text bytes set aside per rejected file and reason.
+
+    ``rows`` counts landed rows, repeated shards included; ``lines`` counts distinct
+    ``line_uid``; ``bytes`` is the UTF-8 size of those lines' text, line ends excluded.
+    Copies of a line are collapsed by a hash aggregation on ``(file, line_uid)`` first,
+    so a large rejected file is spread over many tasks, and the per-file sums are
+    partial aggregations.
+    """
+    bad = rejected_lines(raw_lines(spark, root))
+    per_line = bad.groupBy("source_file", "reason", "line_uid").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.octet_length("text")).alias("size")
+    )
+    return per_line.groupBy("source_file", "reason").agg(
+        F.sum("copies").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum("size").cast("long").alias("bytes"),
+    )
+
+
 def validate_saved_turns(spark: SparkSession, root: str, prefix: str = PREFIX) -> DataFrame:
     """Problems of a saved turn table: conflicting copies, bad refs, blank text, repeats."""
     saved = tables.saved_turns(spark, root)
