@@ -85,16 +85,27 @@ def training_split(
 
 
 def _count_buckets(batches):
+    # Counts are summed over all batches of the partition and emitted once, so the
+    # shuffle carries at most one row per (label, bucket) per partition.
+    totals: dict[str, np.ndarray] = {}
     for pdf in batches:
-        parts = []
         for label, texts in pdf.groupby("language")["text"]:
             ids = [trigram_buckets(t) for t in texts]
-            ids = np.concatenate(ids) if ids else np.empty(0, dtype=np.int64)
-            counts = np.bincount(ids, minlength=NUM_BUCKETS)
-            nz = np.nonzero(counts)[0]
-            parts.append(pd.DataFrame({"language": label, "bucket": nz.astype(np.int32), "n": counts[nz]}))
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
+            if not ids:
+                continue
+            counts = np.bincount(np.concatenate(ids), minlength=NUM_BUCKETS)
+            if label in totals:
+                totals[label] += counts
+            else:
+                totals[label] = counts
+    parts = []
+    for label, counts in totals.items():
+        nz = np.nonzero(counts)[0]
+        parts.append(
+            pd.DataFrame({"language": label, "bucket": nz.astype(np.int32), "n": counts[nz].astype(np.int64)})
+        )
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
 
 
 def fit_counts(train: DataFrame) -> DataFrame:
