@@ -29,6 +29,21 @@ def candidates_with_ids(spark: SparkSession, root: str) -> DataFrame:
     return cands.withColumn("dedup_id", D.dedup_id(F.col("year"), F.col("line_id")))
 
 
+def staged_candidates(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """The candidates with ids, written once under ``run`` and read back.
+
+    Reports that use the candidates in several branches (signatures, shingle sets,
+    names) read this table instead of extracting and cleaning the dumps once per
+    branch; it also cuts the lineage, so a lost executor does not re-extract.
+    """
+    return write_table(candidates_with_ids(spark, root), f"{run}/candidates")
+
+
+def staged_signatures(cands: DataFrame, run: str) -> DataFrame:
+    """``dedup_id, signature`` of the candidates, computed once and written under ``run``."""
+    return write_table(D.minhash_signatures(cands, "dedup_id", "content"), f"{run}/signatures")
+
+
 def components_of(
     rows: DataFrame, id_col: str = "dedup_id", text_col: str = "content", scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -94,31 +109,66 @@ def lsh_buckets(spark: SparkSession, root: str) -> DataFrame:
     return D.lsh_buckets(D.minhash_signatures(cands, "document_ref", "content"), "document_ref")
 
 
-def ref_edges(cands: DataFrame) -> DataFrame:
-    """Candidate edges between document refs, ``src < dst``."""
-    sigs = D.minhash_signatures(cands, "dedup_id", "content")
-    edges = D.candidate_edges(D.band_keys(sigs, "dedup_id"), "dedup_id")
+def named_pairs(pairs: DataFrame, cands: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Id pairs ``src, dst`` as document refs with ``src < dst``, keeping ``extra`` columns.
+
+    Ids and refs correspond one to one, so distinct id pairs stay distinct.
+    """
     refs = cands.select("dedup_id", "document_ref")
     a = refs.select(F.col("dedup_id").alias("src"), F.col("document_ref").alias("ref_a"))
     b = refs.select(F.col("dedup_id").alias("dst"), F.col("document_ref").alias("ref_b"))
-    named = edges.join(a.hint("merge"), "src").join(b.hint("merge"), "dst")
-    return named.select(
-        F.least("ref_a", "ref_b").alias("src"), F.greatest("ref_a", "ref_b").alias("dst")
-    ).distinct()
+    named = pairs.join(a.hint("merge"), "src").join(b.hint("merge"), "dst")
+    return named.select(F.least("ref_a", "ref_b").alias("src"), F.greatest("ref_a", "ref_b").alias("dst"), *extra)
+
+
+def id_edges(sigs: DataFrame) -> DataFrame:
+    """Candidate edges ``src > dst`` between dedup ids, from ``dedup_id, signature``."""
+    return D.candidate_edges(D.band_keys(sigs, "dedup_id"), "dedup_id")
+
+
+def ref_edges(cands: DataFrame, sigs: DataFrame | None = None) -> DataFrame:
+    """Candidate edges between document refs, ``src < dst``."""
+    if sigs is None:
+        sigs = D.minhash_signatures(cands, "dedup_id", "content")
+    return named_pairs(id_edges(sigs), cands)
 
 
 def candidate_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges linking monologue candidates that share an LSH bucket."""
-    return ref_edges(candidates_with_ids(spark, root))
+    run = run_dir(spark, "candidate-edges")
+    cands = staged_candidates(spark, root, run)
+    return ref_edges(cands, staged_signatures(cands, run))
 
 
 def exact_jaccard(pairs: DataFrame, shingle_sets: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
-    """Exact Jaccard similarity of each pair from distinct ``(id, shingle)`` rows."""
+    """Exact Jaccard similarity of each pair from distinct ``(id, shingle)`` rows.
+
+    Output: the pairs with ``inter`` and ``union`` (shingle counts).  LSH edges form
+    stars around a bucket's smallest id, so one node can sit in a large share of all
+    pairs.  Each pair is therefore turned so that its node of lower degree brings its
+    shingles, and the other node is only probed by a semi join keyed by
+    ``(id, shingle)``, which spreads a hub over as many tasks as it has shingles.  The
+    work is the sum of the low-degree sides' set sizes, not degree times hub size.
+    """
     sizes = shingle_sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    ends = pairs.select(F.col(a).alias("id")).unionByName(pairs.select(F.col(b).alias("id")))
+    degree = ends.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    turned = (
+        pairs.select(a, b)
+        .join(degree.select(F.col("id").alias(a), F.col("deg").alias("_da")), a)
+        .join(degree.select(F.col("id").alias(b), F.col("deg").alias("_db")), b)
+    )
+    swap = F.col("_da") > F.col("_db")
+    turned = turned.select(
+        a,
+        b,
+        F.when(swap, F.col(b)).otherwise(F.col(a)).alias("_lo"),
+        F.when(swap, F.col(a)).otherwise(F.col(b)).alias("_hi"),
+    )
     # Shingle tables are far larger than the optimizer estimates from compressed input:
     # shuffle joins, never broadcasts.
-    left = pairs.join(shingle_sets.withColumnRenamed("id", a).hint("merge"), a)
-    common = left.join(shingle_sets.withColumnRenamed("id", b).hint("merge"), [b, "shingle"], "left_semi")
+    left = turned.join(shingle_sets.withColumnRenamed("id", "_lo").hint("merge"), "_lo")
+    common = left.join(shingle_sets.withColumnRenamed("id", "_hi").hint("merge"), ["_hi", "shingle"], "left_semi")
     inter = common.groupBy(a, b).agg(F.count(F.lit(1)).alias("inter"))
     out = (
         pairs.join(inter, [a, b], "left")
@@ -140,21 +190,23 @@ def distinct_shingles(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def estimate_similarity(spark: SparkSession, root: str) -> DataFrame:
     """For each candidate edge: signature agreement and exact Jaccard similarity."""
-    cands = monologues.monologue_candidates(dump_turns(spark, root))
-    edges = ref_edges(cands.withColumn("dedup_id", D.dedup_id(F.col("year"), F.col("line_id"))))
-    sigs = D.minhash_signatures(cands, "document_ref", "content")
-    s_a = sigs.select(F.col("document_ref").alias("src"), F.col("signature").alias("sa"))
-    s_b = sigs.select(F.col("document_ref").alias("dst"), F.col("signature").alias("sb"))
+    run = run_dir(spark, "estimate-similarity")
+    cands = staged_candidates(spark, root, run)
+    sigs = staged_signatures(cands, run)
+    edges = id_edges(sigs)
+    s_a = sigs.select(F.col("dedup_id").alias("src"), F.col("signature").alias("sa"))
+    s_b = sigs.select(F.col("dedup_id").alias("dst"), F.col("signature").alias("sb"))
     est = edges.join(s_a.hint("merge"), "src").join(s_b.hint("merge"), "dst").select(
         "src", "dst", D.signature_agreement(F.col("sa"), F.col("sb")).cast("double").alias("estimate")
     )
-    jac = exact_jaccard(edges, distinct_shingles(cands, "document_ref", "content"))
-    return est.join(jac.select("src", "dst", (F.col("inter") / F.col("union")).alias("jaccard")), ["src", "dst"])
+    jac = exact_jaccard(edges, distinct_shingles(cands, "dedup_id", "content"))
+    both = est.join(jac.select("src", "dst", (F.col("inter") / F.col("union")).alias("jaccard")), ["src", "dst"])
+    return named_pairs(both, cands, ["estimate", "jaccard"])
 
 
 def cross_release_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups spanning two release years, per pair of years."""
-    cands = candidates_with_ids(spark, root)
+    cands = staged_candidates(spark, root, run_dir(spark, "cross-release"))
     grouped = with_groups(cands, components_of(cands))
     per = grouped.groupBy("group_id", "year").agg(F.count(F.lit(1)).alias("n"))
     a = per.select("group_id", F.col("year").alias("year_a"))
@@ -167,7 +219,7 @@ def cross_release_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Number of near-duplicate groups of each size and release mix, singletons included."""
-    cands = candidates_with_ids(spark, root)
+    cands = staged_candidates(spark, root, run_dir(spark, "group-sizes"))
     grouped = with_groups(cands, components_of(cands))
     per_group = grouped.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("size"), F.count_distinct("year").alias("releases")
@@ -221,7 +273,7 @@ def similar_pairs(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def lsh_recall_check(spark: SparkSession, root: str, bands: Sequence[float] = SIMILARITY_BANDS) -> DataFrame:
     """Pairs of monologue candidates per Jaccard band, and how many the LSH links."""
-    cands = candidates_with_ids(spark, root).select("dedup_id", "content")
+    cands = staged_candidates(spark, root, run_dir(spark, "lsh-recall")).select("dedup_id", "content")
     comps = components_of(cands)
     pairs = similar_pairs(cands, min(bands))
     group = comps.select(F.col("node").alias("id"), "group_id")

@@ -33,7 +33,8 @@ def test_length_outliers_match_exact_percentile(spark):
     got = cleaning.length_outliers(turns).collect()
 
     lengths = {}
-    for r in turns.select(F.col("metadata.year").alias("y"), F.length(C.clean_text(F.col("content"))).alias("n")).collect():
+    sized = turns.select(F.col("metadata.year").alias("y"), F.length(C.clean_text(F.col("content"))).alias("n"))
+    for r in sized.collect():
         lengths.setdefault(r.y, []).append(r.n)
     want = set()
     for year, values in lengths.items():
