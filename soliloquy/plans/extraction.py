@@ -244,6 +244,42 @@ def remove_listed_refs(spark: SparkSession, root: str) -> DataFrame:
     return tables.saved_turns(spark, root).join(listed, "document_ref", "left_anti")
 
 
+def audit_drop_list(listed: DataFrame, turn_refs: DataFrame) -> DataFrame:
+    """Each distinct listed ref with how it relates to the turn table's refs.
+
+    ``copies`` counts the list rows, ``reasons`` their distinct reasons in order.
+    ``status`` is 'matched' when the ref names a turn exactly, 'near_match' when it only
+    names one after trimming spaces and lower-casing (``near_ref`` gives that turn), and
+    'unmatched' otherwise.  Exact removal skips near matches, so they show here.
+    Both lookups are equi-joins against distinct refs, so a long list or a large turn
+    table is shuffled by key, never broadcast unchecked.
+    """
+    per_ref = listed.groupBy("document_ref").agg(
+        F.count(F.lit(1)).cast("long").alias("copies"),
+        F.array_sort(F.collect_set("reason")).alias("reasons"),
+    )
+    refs = turn_refs.select("document_ref").distinct()
+    exact = refs.select("document_ref", F.lit(True).alias("_exact"))
+    near = refs.select(F.col("document_ref").alias("_near_key"), F.col("document_ref").alias("_near"))
+    joined = per_ref.join(exact, "document_ref", "left").join(
+        near, F.lower(F.trim(F.col("document_ref"))) == F.col("_near_key"), "left"
+    )
+    is_exact = F.col("_exact").isNotNull()
+    status = F.when(is_exact, "matched").when(F.col("_near").isNotNull(), "near_match").otherwise("unmatched")
+    return joined.select(
+        "document_ref",
+        "copies",
+        "reasons",
+        status.alias("status"),
+        F.when(~is_exact, F.col("_near")).alias("near_ref"),
+    )
+
+
+def drop_list_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The removal list checked against the saved turns: exact, near and missing refs."""
+    return audit_drop_list(tables.drop_list(spark, root), tables.saved_turns(spark, root))
+
+
 def merge_turns(existing: DataFrame, new: DataFrame) -> DataFrame:
     """One row per ref of either table; the new row wins where both have it."""
     cols = existing.columns
