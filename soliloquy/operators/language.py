@@ -129,14 +129,14 @@ class LanguageModel:
     ) -> LanguageModel:
         # The table holds at most one row per (label, bucket): bounded by the bucket
         # count times the label count.
-        rows = counts.select("language", "bucket", "n").collect()
-        labels = tuple(sorted({r["language"] for r in rows}))
+        table = counts.select("language", "bucket", "n").toPandas()
+        labels = tuple(sorted(table["language"].unique()))
         if not labels:
             raise ValueError("the language model has no training rows")
         pos = {lab: i for i, lab in enumerate(labels)}
         mat = np.zeros((len(labels), NUM_BUCKETS), dtype=np.float64)
-        for r in rows:
-            mat[pos[r["language"]], r["bucket"]] += r["n"]
+        rows_at = table["language"].map(pos).to_numpy(dtype=np.int64)
+        np.add.at(mat, (rows_at, table["bucket"].to_numpy(dtype=np.int64)), table["n"].to_numpy(dtype=np.float64))
         seen = mat.sum(axis=0) > 0
         vocab = max(1, int(seen.sum()))
         totals = mat.sum(axis=1, keepdims=True)
