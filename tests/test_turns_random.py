@@ -27,18 +27,21 @@ def _random_lines(rng):
     return lines
 
 
-def _expected(lines, year):
+def _expected(lines, year, delimiter):
     content = "\n".join(lines).replace("\r\n", "\n").replace("\r", "\n")
+    if delimiter.startswith("\n"):
+        # A dash opening the first line starts a turn as well.
+        content = "\n" + content
     out = []
-    for i, chunk in enumerate(content.split("-")):
+    for i, chunk in enumerate(content.split(delimiter)):
         text = chunk.strip()
         if text:
             out.append((f"subs-es-{year}-line-{i}", text, i))
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_files_match_plain_split(spark, seed):
+@pytest.mark.parametrize("seed,delimiter", [(1, "-"), (2, "-"), (3, "-"), (4, "\n-"), (5, "\n-")])
+def test_random_files_match_plain_split(spark, seed, delimiter):
     rng = random.Random(seed)
     rows, want = [], []
     for name, year in FILES.items():
@@ -50,8 +53,8 @@ def test_random_files_match_plain_split(spark, seed):
             if rng.random() < 0.1:
                 rows.append((name, uid, text))
             uid += rng.randint(1, 5)
-        want += _expected(lines, year)
+        want += _expected(lines, year, delimiter)
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "source_file string, line_uid long, text string").repartition(4)
-    got = T.extract_turns(df, blocks=3).select("document_ref", "content", "line_id").collect()
+    got = T.extract_turns(df, delimiter=delimiter, blocks=3).select("document_ref", "content", "line_id").collect()
     assert sorted(tuple(r) for r in got) == sorted(want)
