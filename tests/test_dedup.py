@@ -80,3 +80,31 @@ def test_remove_ids_keeps_multiplicity(spark):
     assert got == [(1, "a"), (1, "a"), (3, "c")]
     empty = spark.createDataFrame([], "dedup_id long")
     assert D.remove_ids(corpus, empty, "id", "dedup_id").count() == 4
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    rng = random.Random(21)
+    # A hub linked to many nodes, random sparse edges, repeated and reversed edges.
+    pairs = [(0, rng.randrange(1, 3000)) for _ in range(400)]
+    pairs += [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1500)]
+    pairs += [(b, a) for a, b in pairs[:100]] + pairs[:50]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {x for p in pairs for x in p if p[0] != p[1]}
+    members = {}
+    for x in nodes:
+        members.setdefault(find(x), []).append(x)
+    want = {x: min(group) for group in members.values() for x in group}
+    got = {r.node: r.group_id for r in D.connected_components(_edges(spark, pairs)).collect()}
+    assert got == want
