@@ -12,8 +12,11 @@ Whitespace is U+0009-U+000D, U+001C-U+001F, U+0085 and every Unicode separator
 WS_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WS = f"[{WS_CLASS}]"
 NOT_WS = f"[^{WS_CLASS}]"
-DIGIT = r"\p{Nd}"
-WORD = r"[\p{L}\p{N}_]"
+# Decimal digits encoded in Unicode 14 and 15 (Tangsa, Kawi, Nag Mundari), which Python
+# knows and a Java 17 regex does not; on a newer JVM they are already in \p{Nd}.
+NEWER_DIGITS = r"\x{16AC0}-\x{16AC9}\x{11F50}-\x{11F59}\x{1E4F0}-\x{1E4F9}"
+DIGIT = rf"[\p{{Nd}}{NEWER_DIGITS}]"
+WORD = rf"[\p{{L}}\p{{N}}_{NEWER_DIGITS}]"
 
 # Leading or trailing whitespace.  The trailing branch only starts at the first
 # character of a whitespace run, which keeps long inner runs linear.
