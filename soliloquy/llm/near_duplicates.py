@@ -153,14 +153,17 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     groups = stages.save(connected_components(links), "groups")
 
     named = lambda rows, key: rows.join(groups.withColumnRenamed("node", key), key, "left").withColumn("component", F.coalesce("component", key))
+    within = common.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # one per band at most
     placed = stages.save(
-        named(common.where(F.col("common") * 100 >= percent * F.col("size")), "node")
+        named(common.where(F.col("common") * 100 >= percent * F.col("size")), "node").join(within, "node")
         .join(named(hubs, "hub").select("bucket", F.col("component").alias("main")), "bucket"),
         "placed",
     )
+    # A pair is looked at in one bucket only, however many the two nodes share.
+    first_shared = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("a.bucket")
     outside = placed.where("component != main").alias("a").join(placed.alias("b"), F.col("a.bucket") == F.col("b.bucket"))
     open_pairs = (
-        outside.where((F.col("a.component") != F.col("b.component")) & reach("a", "b"))
+        outside.where((F.col("a.component") != F.col("b.component")) & reach("a", "b") & first_shared)
         .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
         .join(tested, ["u", "v"], "left_anti")
     )
