@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from soliloquy.llm import tables
 from soliloquy.llm.decontamination import contaminated
 from soliloquy.llm.near_duplicates import near_duplicates
+from soliloquy.llm.packing import pack
+from soliloquy.llm.sharding import assign, topology
 from soliloquy.llm.substrings import repeated_units
 
 
@@ -23,3 +28,13 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of documents that repeat an earlier line of the corpus, with their offsets."""
     return repeated_units(tables.read(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents as training sequences of 2048 tokens; the vocabulary lies in TOKENIZER_DIR."""
+    return pack(tables.read(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents in 24 shards by their id, and where they go with one shard more."""
+    return assign(tables.read(spark, sf_dir, "documents"), topology(24)).withColumn("law", F.lit("key"))
