@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soliloquy.llm import tables
 from soliloquy.llm.decontamination import contaminated
 from soliloquy.llm.near_duplicates import near_duplicates
 from soliloquy.llm.packing import pack
+from soliloquy.llm.quality import quality_scores
 from soliloquy.llm.sharding import assign, topology
 from soliloquy.llm.substrings import repeated_units
+from soliloquy.llm.toxicity import toxicity_scores
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +40,24 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents in 24 shards by their id, and where they go with one shard more."""
     return assign(tables.read(spark, sf_dir, "documents"), topology(24)).withColumn("law", F.lit("key"))
+
+
+def _remainder(of: int) -> Column:
+    """By this remainder, documents are held out from what a model learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def _decided(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that a document is of good quality; a quarter of the labels is held out."""
+    labels = tables.read(spark, sf_dir, "labels").where(_remainder(4) != 2)
+    return _decided(quality_scores(tables.read(spark, sf_dir, "documents"), labels), _remainder(4) == 2)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that a document is toxic; a third of the labels is held out."""
+    labels = tables.read(spark, sf_dir, "labels").where(_remainder(3) != 1)
+    return _decided(toxicity_scores(tables.read(spark, sf_dir, "documents"), labels), _remainder(3) == 1)
