@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soliloquy.llm import tables
+from soliloquy.llm import rules, tables
 from soliloquy.llm.decontamination import contaminated
+from soliloquy.llm.language_model import backoff_scores
 from soliloquy.llm.near_duplicates import near_duplicates
 from soliloquy.llm.packing import pack
 from soliloquy.llm.quality import quality_scores
@@ -61,3 +62,15 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that a document is toxic; a third of the labels is held out."""
     labels = tables.read(spark, sf_dir, "labels").where(_remainder(3) != 1)
     return _decided(toxicity_scores(tables.read(spark, sf_dir, "documents"), labels), _remainder(3) == 1)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each document reads by the word pairs of all others."""
+    return backoff_scores(tables.read(spark, sf_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics, the fixed base rule (too short or too repetitive) and the learned rules."""
+    judged = rules.judge(tables.read(spark, sf_dir, "documents"), tables.read(spark, sf_dir, "labels"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))

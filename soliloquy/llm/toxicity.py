@@ -37,7 +37,7 @@ WORDS = {
 KNOWN_INSULTS = "idiot moron stupid loser scum pathetic worthless disgusting trash clown".split()
 PREFIXES = range(4, 9)
 #: Log-likelihood gain that a learned stem needs over chance, and the least share of toxic documents that hold it.
-GAIN, SHARE = 15.0, 0.01
+GAIN, SHARE = 11.0, 0.01
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
 
