@@ -87,24 +87,27 @@ class Literal:
         value = ratios()[self.statistic]
         return value > self.threshold if self.above else value <= self.threshold
 
+    def holds_binned(self, cuts: dict[str, list[float]]) -> Column:
+        """``holds`` for training rows, whose statistics are replaced by the number of cuts below them."""
+        passed = F.col(f"{self.statistic}_bin") > cuts[self.statistic].index(self.threshold)
+        return passed if self.above else ~passed
+
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.6g}"
 
 
-def _all(literals: tuple[Literal, ...]) -> Column:
-    return reduce(Column.__and__, [x.holds() for x in literals], F.lit(True))
+def _all(conditions: list[Column]) -> Column:
+    return reduce(Column.__and__, conditions, F.lit(True))
 
 
 def verdict(rules: list[tuple[Literal, ...]]) -> Column:
     """The decision list as one expression: false for the first rule that holds, else true."""
-    return reduce(lambda made, rule: made.when(_all(rule), False), rules, F.when(F.lit(False), False)).otherwise(True)
+    return reduce(lambda made, rule: made.when(_all([x.holds() for x in rule]), False), rules, F.when(F.lit(False), False)).otherwise(True)
 
 
 def _best_literal(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Literal | None, float]:
     """The literal with the largest information gain over bad rows, and the precision it leads to."""
-    bins = [F.struct(F.lit(name).alias("name"), reduce(Column.__add__, [(ratios()[name] > t).cast("int") for t in at], F.lit(0)).alias("bin")) for name, at in cuts.items() if at]
-    if not bins:
-        return None, 0.0
+    bins = [F.struct(F.lit(name).alias("name"), F.col(f"{name}_bin").alias("bin")) for name in cuts]
     counts: dict[str, dict[int, tuple[float, float]]] = {}
     for r in rows.select("bad", F.explode(F.array(*bins)).alias("b")).groupBy("b.name", "b.bin").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect():
         counts.setdefault(r["name"], {})[r["bin"]] = (r["bad"], r["good"])
@@ -120,9 +123,9 @@ def _best_literal(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Litera
     return best, precision
 
 
-def _pruned(rule: tuple[Literal, ...], rows: DataFrame) -> tuple[tuple[Literal, ...], float]:
+def _pruned(rule: tuple[Literal, ...], rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[tuple[Literal, ...], float]:
     """The beginning of ``rule`` that separates the pruning rows best, and its precision there."""
-    sums = [F.sum(F.when(_all(rule[: k + 1]), part)).alias(f"{name}{k}") for k in range(len(rule)) for name, part in (("p", F.col("bad")), ("n", 1 - F.col("bad")))]
+    sums = [F.sum(F.when(_all([x.holds_binned(cuts) for x in rule[: k + 1]]), part)).alias(f"{name}{k}") for k in range(len(rule)) for name, part in (("p", F.col("bad")), ("n", 1 - F.col("bad")))]
     row = rows.agg(*sums).first()
     worth = lambda k: ((row[f"p{k}"] or 0) - (row[f"n{k}"] or 0)) / max((row[f"p{k}"] or 0) + (row[f"n{k}"] or 0), 1)
     best = max(range(len(rule)), key=lambda k: (worth(k), -k))
@@ -138,23 +141,28 @@ def learn(measured: DataFrame, labels: DataFrame, column: str = "quality") -> li
     points = [i / (THRESHOLDS + 1) for i in range(1, THRESHOLDS + 1)]
     found = rows.groupBy(F.col("bad") >= 0.5).agg(*[F.percentile_approx(c, points, 1000).alias(n) for n, c in ratios().items()]).collect()
     cuts = {name: sorted({t for row in found for t in (row[name] or [])}) for name in ratios()}
+    below = lambda name: F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda t: t < ratios()[name])) if cuts[name] else F.lit(0)
+    binned = stages.save(rows.select("bad", "calibrates", *[below(name).alias(f"{name}_bin") for name in cuts]), "binned")
+    growing, pruning = binned.where("not calibrates"), binned.where("calibrates")
     rules: list[tuple[Literal, ...]] = []
     while len(rules) < MAX_RULES:
-        left = rows.where(verdict(rules))
-        growing, pruning, rule = left.where("not calibrates"), left.where("calibrates"), ()
+        rule, covered = (), growing
         while len(rule) < MAX_LITERALS:
-            literal, precision = _best_literal(growing.where(_all(rule)), cuts)
-            if literal is None or literal in rule:
+            literal, precision = _best_literal(covered, cuts)
+            if literal is None:
                 break
             rule += (literal,)
+            covered = covered.where(literal.holds_binned(cuts))
             if precision > 0.995:
                 break
         if not rule:
             break
-        rule, precision = _pruned(rule, pruning)
+        rule, precision = _pruned(rule, pruning, cuts)
         if precision < PRECISION:
             break
         rules.append(rule)
+        held = _all([x.holds_binned(cuts) for x in rule])
+        growing, pruning = growing.where(~held), pruning.where(~held)
     return rules
 
 
