@@ -28,6 +28,8 @@ BACKOFF = 0.4
 COMMON = 400_000
 #: Ids of a text's start and of all words outside the vocabulary.
 START, RARE = 0, 1
+#: Postings carry a logarithm as a short integer in these steps; they are most of what is shuffled.
+STEPS = 512
 
 
 def _words(text: str | None) -> list[str]:
@@ -102,7 +104,7 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
         for doc_id, text in zip(batch.doc_id, batch.text):
             ids = known.ids(text)
             if not len(ids):
-                parts.append(pd.DataFrame({"doc_id": [doc_id], "pair": [-1], "n": [0], "value": [0.0]}))
+                parts.append(pd.DataFrame({"doc_id": [doc_id], "pair": [-1], "n": [0], "lift": [0], "placed": [0.0]}))
                 continue
             own_ids, own = np.unique(ids, return_counts=True)
             rest = max(known.total - len(ids), 1)
@@ -118,14 +120,15 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
             # The joined count replaces `alone`, so a posting carries what is to be taken off.
             parts.append(pd.DataFrame({
                 "doc_id": doc_id, "pair": np.append(pairs[~here], -1), "n": np.append(n[~here], len(ids)),
-                "value": np.append((alone + context)[~here], (scores * n).sum()),
+                "lift": np.append(np.rint((alone + context)[~here] * STEPS), 0).astype(np.int16),
+                "placed": np.append(np.zeros((~here).sum()), (scores * n).sum()),
             }))
         yield pd.concat(parts)
 
-    postings = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, pair long, n int, value float")
+    postings = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, pair long, n int, lift short, placed double")
     found = postings.join(counted.where(~often).withColumnRenamed("n", "seen").hint("merge"), "pair", "left")
     others = F.col("seen") - F.col("n")
-    gain = F.when(F.col("pair") == -1, F.col("value")).when(others > 0, F.col("n") * (F.log(others) - F.col("value"))).otherwise(0.0)
+    gain = F.when(F.col("pair") == -1, F.col("placed")).when(others > 0, F.col("n") * (F.log(others) - F.col("lift") / STEPS)).otherwise(0.0)
     n_words = F.sum(F.when(F.col("pair") == -1, F.col("n")).otherwise(0))
     summed = found.groupBy("doc_id").agg(n_words.alias("n_words"), F.sum(gain).alias("log_score"))
     return summed.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
