@@ -42,7 +42,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             held: Counter = Counter()
             for text in batch.text:
                 held.update(_words(text))
-            yield pd.DataFrame({"word": list(held.keys()), "n": list(held.values())})
+            if held:
+                yield pd.DataFrame({"word": list(held.keys()), "n": list(held.values())})
 
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

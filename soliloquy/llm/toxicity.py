@@ -131,7 +131,8 @@ def _held_by(texts: DataFrame, among: frozenset[str] | None = None) -> DataFrame
             for text in batch.text:
                 stems = _stems_of(text)
                 held.update(stems if among is None else stems & among)
-            yield pd.DataFrame({"stem": list(held.keys()), "docs": list(held.values())})
+            if held:
+                yield pd.DataFrame({"stem": list(held.keys()), "docs": list(held.values())})
 
     return texts.select("text").mapInPandas(count, "stem string, docs long").groupBy("stem").agg(F.sum("docs").alias("docs"))
 
