@@ -31,9 +31,17 @@ SENTENCE_BOUNDARY = (
 )
 
 
+# Lookbehinds are bounded, so ends with more closing marks are found by a match of their own
+# and marked with a character that no text holds.
+_MARK = "\x00"
+_LONG_END = (
+    f"((?:[?!…]|(?<!{_NOT_WORD_BEFORE}(?i:{'|'.join(sorted(ABBREVIATIONS, key=len, reverse=True))}))\\.)[{_CLOSERS}]{{5,}}+){WS}+"
+)
+
+
 def split_sentences(text: Column) -> Column:
     """Array of the sentences of a text, trimmed, empty ones removed."""
-    parts = F.split(text, SENTENCE_BOUNDARY, -1)
+    parts = F.split(F.regexp_replace(text, _LONG_END, f"$1{_MARK}"), f"{SENTENCE_BOUNDARY}|{_MARK}", -1)
     return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: F.length(s) > 0)
 
 

@@ -220,7 +220,9 @@ def candidate_edges(keys: DataFrame, id_col: str) -> DataFrame:
     partial aggregation, so a huge bucket is combined map-side before its shuffle.
     """
     key_cols = [c for c in keys.columns if c != id_col]
-    mins = keys.groupBy(*key_cols).agg(F.min(id_col).alias("dst"))
+    checkpoint_dir(keys.sparkSession)
+    # Stored, so that the join shuffles both sides and the rows of a huge bucket can be split.
+    mins = keys.groupBy(*key_cols).agg(F.min(id_col).alias("dst")).checkpoint()
     # Exploded key tables are far larger than the optimizer's estimate from the
     # compressed input, so data-scale joins here are shuffle joins, never broadcasts.
     edges = keys.join(mins.hint("merge"), key_cols).where(F.col(id_col) != F.col("dst"))
@@ -235,7 +237,8 @@ class NotConverged(RuntimeError):
 
 
 def _mins(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src").agg(F.min("dst").alias("m"))
+    # Stored, so that the join shuffles both sides and a hub's edges can be split.
+    return edges.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -193,7 +193,8 @@ def language_scorer(spark: SparkSession, model: LanguageModel):
     def score(texts: pd.Series) -> pd.DataFrame:
         return shipped.value.score_texts(texts)
 
-    return score
+    # Spark would otherwise copy the call into a filter on its result and score every text twice.
+    return score.asNondeterministic()
 
 
 def identify_language(

@@ -10,16 +10,28 @@ from pyspark.sql import functions as F
 
 from soliloquy.operators import dedup as D
 from soliloquy.operators import monologues
+from soliloquy.operators.language import load_language_model
 from soliloquy.plans import tables
-from soliloquy.plans.extraction import distinct_turns, dump_turns, raw_lines
+from soliloquy.plans.extraction import distinct_turns, dump_turns, first_releases, raw_lines
 from soliloquy.plans.language import clean_and_identify, fitted_model
 from soliloquy.plans.stages import write_table
 from soliloquy.session import run_dir
+from soliloquy.sources.dumps import read_dump_files
 from soliloquy.operators import turns as T
 
 SIMILARITY_BANDS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
 
+@dataclass(frozen=True)
+class LshParameters:
+    """How near-duplicates are found: shingle length, banding and the seed of the hashes."""
+
+    shingle_chars: int = D.SHINGLE_CHARS
+    bands: int = D.NUM_BANDS
+    rows_per_band: int = D.ROWS_PER_BAND
+    seed: int = D.SEED
+
+
 # --- building blocks -------------------------------------------------------------------
 
 
@@ -45,15 +57,21 @@ def staged_signatures(cands: DataFrame, run: str) -> DataFrame:
 
 
 def components_of(
-    rows: DataFrame, id_col: str = "dedup_id", text_col: str = "content", scope: Sequence[str] = ()
+    rows: DataFrame,
+    id_col: str = "dedup_id",
+    text_col: str = "content",
+    scope: Sequence[str] = (),
+    lsh: LshParameters | None = None,
 ) -> DataFrame:
     """``node, group_id`` for linked rows (components of the LSH candidate edges).
 
     With ``scope`` columns, only rows with equal values there can be linked.
     """
-    sigs = D.minhash_signatures(rows, id_col, text_col, keep=scope)
-    edges = D.candidate_edges(D.band_keys(sigs, id_col, scope=scope), id_col)
-    return D.connected_components(edges)
+    p = lsh or LshParameters()
+    sigs = D.minhash_signatures(rows, id_col, text_col, p.bands * p.rows_per_band, p.shingle_chars, p.seed, keep=scope)
+    # The keys are used twice; stored, their signatures are computed once.
+    keys = write_table(D.band_keys(sigs, id_col, p.bands, p.rows_per_band, scope), f"{run_dir(rows.sparkSession, 'band-keys')}/keys")
+    return D.connected_components(D.candidate_edges(keys, id_col))
 
 
 def with_groups(rows: DataFrame, comps: DataFrame, id_col: str = "dedup_id") -> DataFrame:
@@ -68,7 +86,9 @@ class DedupResult:
     duplicate_ids: DataFrame
 
 
-def deduplicate(corpus: DataFrame, out_dir: str, within_release: bool = False) -> DedupResult:
+def deduplicate(
+    corpus: DataFrame, out_dir: str, within_release: bool = False, lsh: LshParameters | None = None
+) -> DedupResult:
     """Remove near-duplicate rows of a monologue table, keeping one row per group.
 
     The table gets stable ids from ``(year, line_id)``; the ids of every group member
@@ -76,13 +96,17 @@ def deduplicate(corpus: DataFrame, out_dir: str, within_release: bool = False) -
     ``{out_dir}/duplicate_ids``, and the corpus minus those ids to ``{out_dir}/final``.
     Identification and removal use the same ids, so removal cannot drift.  With
     ``within_release`` the release year is part of every bucket key, so groups never
-    span two releases.
+    span two releases.  Two different rows with one id (a release saved and extracted again
+    with other numbers) raise an error: removing by id would take both.
     """
     with_id = corpus.withColumn("dedup_id", D.dedup_id(F.col("metadata.year"), F.col("line_id")))
     scope = ["_release"] if within_release else []
     if within_release:
         with_id = with_id.withColumn("_release", F.col("metadata.year"))
-    comps = components_of(with_id, scope=scope)
+    repeated = with_id.groupBy("dedup_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").head()
+    if repeated:
+        raise ValueError(f"{repeated['n']} rows share the dedup id {repeated['dedup_id']}: a release year occurs in two tables")
+    comps = components_of(with_id, scope=scope, lsh=lsh)
     ids = write_table(D.duplicate_ids(comps), f"{out_dir}/duplicate_ids")
     final = D.remove_ids(with_id.drop(*scope), ids, "dedup_id", "dedup_id").select(*corpus.columns)
     return DedupResult(write_table(final, f"{out_dir}/final"), ids)
@@ -363,12 +387,20 @@ def curate(
     languages: Sequence[str] | None = None,
     prefix: str = "subs-es",
     family: str = "SUBS ES",
+    dump_files: str | None = None,
+    releases: int | None = None,
+    language_model: str | None = None,
+    lsh: LshParameters | None = None,
 ) -> DataFrame:
     """Raw dump lines to the final deduplicated monologue corpus in one run.
 
     Writes ``turns``, ``monologues``, ``duplicate_ids`` and ``final`` under ``out_dir``.
     ``start_from`` ('turns' or 'monologues') with ``saved_table`` (a Parquet path)
     skips the earlier stages; a saved table is only used when named this way.  Any
+    ``dump_files`` names a folder of raw gzip or text dumps to read instead of the table of
+    landed lines; its lines are first written to ``lines``, so each file is read once.
+    ``releases`` takes only the first so many of the release list, and ``language_model`` a
+    count table saved by an earlier run instead of fitting again.  Any
     stage error propagates, and ``final`` is written last, so a failed run leaves no
     final table.
     """
@@ -377,19 +409,27 @@ def curate(
     if start_from is not None and not saved_table:
         raise ValueError("a saved stage table must be named to start from it")
     if start_from is None:
+        lines = raw_lines(spark, root)
+        if dump_files is not None:
+            lines = write_table(read_dump_files(spark, dump_files), f"{out_dir}/lines")
+        if releases is not None:
+            lines = first_releases(spark, root, lines, releases)
         turn_table = write_table(
-            T.extract_turns(raw_lines(spark, root), prefix, family, record_limit=record_limit), f"{out_dir}/turns"
+            T.extract_turns(lines, prefix, family, record_limit=record_limit), f"{out_dir}/turns"
         )
     elif start_from == "turns":
         turn_table = distinct_turns(spark.read.schema(tables.TURNS_SCHEMA).parquet(saved_table))
     if start_from == "monologues":
-        mono = spark.read.parquet(saved_table)
+        mono = distinct_turns(spark.read.parquet(saved_table))
     else:
-        model = fitted_model(spark, root, save_to=f"{out_dir}/language_model")
+        if language_model is not None:
+            model = load_language_model(spark, language_model)
+        else:
+            model = fitted_model(spark, root, save_to=f"{out_dir}/language_model")
         mono = write_table(
             clean_and_identify(spark, turn_table, model, min_words, threshold, languages), f"{out_dir}/monologues"
         )
-    return deduplicate(mono, out_dir).final
+    return deduplicate(mono, out_dir, lsh=lsh).final
 
 
 def curate_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -18,11 +18,10 @@ from soliloquy.operators.ranking import running_totals
 from soliloquy.plans import tables
 from soliloquy.plans.stages import replace_table, write_table
 from soliloquy.session import run_dir
-from soliloquy.sources.dumps import lines_from_landed
+from soliloquy.sources.dumps import fail_on_invalid_utf8, lines_from_landed
 
 PREFIX = "subs-es"
 FAMILY = "SUBS ES"
-REFERENCE_RECORD_LIMIT = 10_000
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +32,13 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines as stored, repeated shards included; turn extraction counts each
     ``line_uid`` once by itself, without a separate pass over the text."""
-    return tables.dump_lines(spark, root).select("source_file", "line_uid", "text")
+    return fail_on_invalid_utf8(tables.dump_lines(spark, root).select("source_file", "line_uid", "text"))
+
+
+def first_releases(spark: SparkSession, root: str, lines: DataFrame, n: int) -> DataFrame:
+    """The lines of the first ``n`` releases of the ordered release list."""
+    chosen = tables.dump_releases(spark, root).orderBy("list_rank").limit(int(n)).select("source_file")
+    return lines.join(F.broadcast(chosen), "source_file", "left_semi")
 
 
 def dump_turns(spark: SparkSession, root: str, **options) -> DataFrame:
@@ -85,8 +90,8 @@ def extract_turns(spark: SparkSession, root: str) -> DataFrame:
     return write_table(dump_turns(spark, root), f"{run_dir(spark, 'turns')}/turns")
 
 
-def limit_records(spark: SparkSession, root: str, n: int | None = REFERENCE_RECORD_LIMIT) -> DataFrame:
-    """Turns from the first ``n`` raw chunks of each file (blank chunks count)."""
+def limit_records(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Turns from the first ``n`` raw chunks of each file (blank chunks count); None takes all."""
     return dump_turns(spark, root, record_limit=n)
 
 

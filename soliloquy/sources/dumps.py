@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +27,6 @@ DUMP_LINES_SCHEMA = T.StructType(
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet stage table, with an explicit schema when one is given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def lines_from_landed(dump_lines: DataFrame) -> DataFrame:
     """Distinct landed lines: a shard that landed twice counts once.
 
@@ -56,6 +48,22 @@ def fail_on_invalid_utf8(lines: DataFrame, column: str = "text") -> DataFrame:
     return lines.withColumn(column, checked.cast("string"))
 
 
+def _path_below(spark: SparkSession, root: str, uri: Column) -> Column:
+    """The part of a file's URI below ``root``, decoded.
+
+    Spark reports encoded URIs with scheme and host, while ``root`` may have neither, so both are
+    reduced to their decoded paths.  A file elsewhere raises an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = system.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # In a URI's path a plus sign is itself, not a space.
+    decoded = F.url_decode(F.replace(F.regexp_replace(uri, r"^[A-Za-z][\w+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.when(F.startswith(decoded, F.lit(above)), F.substring(decoded, F.lit(len(above) + 1), F.length(decoded))).otherwise(
+        F.raise_error(F.concat(F.lit("file outside the dump folder: "), uri)).cast("string")
+    )
+
+
 def read_dump_files(
     spark: SparkSession, root: str, relative_paths: Sequence[str] | None = None
 ) -> DataFrame:
@@ -93,9 +101,8 @@ def read_dump_files(
         (F.sum("n").over(by_file) - F.col("n")).alias("before"),
     )
     # One row per input split; the optimizer broadcasts it when its measured size allows.
-    marker = root.split(":", 1)[-1].rstrip("/") + "/"
     numbered = raw.join(offsets, ["path", "split_start"]).select(
-        F.substring_index(F.col("path"), marker, -1).alias("source_file"),
+        _path_below(spark, root, F.col("path")).alias("source_file"),
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_uid"),
         "text",
     )
