@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soliloquy.llm.tables import Stages, number_within, sized
-from soliloquy.llm.tokens import WordTokenizer
+from soliloquy.llm.tokens import word_tokenizer
 
 CAPACITY = 2048
 END_ID = 0
@@ -29,7 +29,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     tokens: doc_id, piece, start, length, ids_crc32.  A null text counts as empty."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end, step = END_ID.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 256):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterable
 
 import numpy as np
 
 #: Words kept by a worker; beyond it the store starts anew, so its memory stays bounded.
-STORED_WORDS = 800_000
+STORED_WORDS = 500_000
 _END = "<|startoftext|>"
 
 
@@ -52,3 +53,9 @@ class WordTokenizer:
         for run in marked:
             self._ids[run] = self._ids[run[:-1]] + self._ids[run[-1]]
         return [b"".join(map(self._ids.__getitem__, r)) for r in runs]
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer for a vocabulary; later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
