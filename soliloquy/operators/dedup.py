@@ -282,6 +282,30 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     raise NotConverged(f"components did not converge in {max_rounds} rounds")
 
 
+def first_unlinked(keys: DataFrame, id_col: str) -> DataFrame:
+    """The ids kept when rows come in id order and each that shares a bucket with one kept
+    before it is dropped.  ``keys`` is ``id, band, bucket``.
+
+    In each round, rows that come first in all their buckets are kept and the rows they are
+    linked to dropped.  The smallest undecided id is always such a row, so every round decides
+    some; a chain of links takes half as many rounds as it has rows, other links far fewer.
+    """
+    bucket = ["band", "bucket"]
+    undecided, kept = keys.select(id_col, *bucket), None
+    while True:
+        undecided = undecided.checkpoint()
+        if kept is not None and undecided.isEmpty():
+            return kept
+        # Stored, so that the join shuffles both sides and a hot bucket's rows can be split.
+        least = undecided.groupBy(*bucket).agg(F.min(id_col).alias("_first")).checkpoint()
+        leads = undecided.join(least, bucket).groupBy(id_col).agg(F.min(F.col(id_col) == F.col("_first")).alias("_leads"))
+        now = leads.where("_leads").select(id_col).checkpoint()
+        taken = least.join(now, F.col("_first") == now[id_col], "left_semi").select(*bucket)
+        linked = undecided.join(taken, bucket, "left_semi").select(id_col).distinct()
+        undecided = undecided.join(linked, id_col, "left_anti")
+        kept = now if kept is None else kept.union(now)
+
+
 def duplicate_ids(components: DataFrame, out_col: str = "dedup_id") -> DataFrame:
     """Every member of each component except its smallest id (the one that stays)."""
     return components.where(F.col("node") != F.col("group_id")).select(F.col("node").alias(out_col))

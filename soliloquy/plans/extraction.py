@@ -16,7 +16,7 @@ from soliloquy.operators import dedup, turns
 from soliloquy.operators.custom import extract_records as run_extractor
 from soliloquy.operators.ranking import running_totals
 from soliloquy.plans import tables
-from soliloquy.plans.stages import replace_table, write_table
+from soliloquy.plans.stages import replace_table, restore_table, write_table
 from soliloquy.session import run_dir
 from soliloquy.sources.dumps import fail_on_invalid_utf8, lines_from_landed
 
@@ -293,14 +293,15 @@ def merge_turns(existing: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def append_turns(table_path: str, new: DataFrame) -> DataFrame:
-    """Merge ``new`` turns into the table at ``table_path`` and write it in place."""
+    """Merge ``new`` turns, a stored table, into the table at ``table_path`` and write it in place."""
     spark = new.sparkSession
+    restore_table(spark, table_path)
     existing = spark.read.schema(tables.TURNS_SCHEMA).parquet(table_path)
     return replace_table(merge_turns(existing, new), table_path)
 
 
 def append_release_turns(spark: SparkSession, root: str) -> DataFrame:
     """Merge the turns extracted from the dumps into a copy of the saved turn table."""
-    table = f"{run_dir(spark, 'append')}/turns"
-    write_table(tables.saved_turns(spark, root), table)
-    return append_turns(table, dump_turns(spark, root))
+    run = run_dir(spark, "append")
+    write_table(tables.saved_turns(spark, root), f"{run}/turns")
+    return append_turns(f"{run}/turns", write_table(dump_turns(spark, root), f"{run}/new-turns"))

@@ -25,12 +25,28 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put the latest set-aside version back if ``path`` has no table.
+
+    That is how a run leaves it that ends between the two renames of ``replace_table``.
+    """
+    fs, target = _fs(spark, path.rstrip("/"))
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return
+    aside = [f for f in fs.listStatus(target.getParent()) if f.getPath().getName().startswith(f"{target.getName()}.previous-")]
+    if aside:
+        latest = max(aside, key=lambda f: f.getModificationTime()).getPath()
+        if not fs.rename(latest, target):
+            raise RuntimeError(f"could not restore {path} from {latest}")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in place of the table at ``path``, which ``df`` may read.
 
     The new version is written next to the old one and then renamed over it, so readers
     never see a half-written table.  The old version is moved aside, not deleted: it may
-    be an input the caller still owns.
+    be an input the caller still owns.  A run that ends between the two renames leaves no
+    table at ``path``; ``restore_table`` brings the old version back.
     """
     spark = df.sparkSession
     staged = f"{path.rstrip('/')}.next-{uuid.uuid4().hex[:12]}"

@@ -1,12 +1,16 @@
 """Streams end with the batch result, survive a restart, and ignore repeated rows."""
 
+import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from soliloquy.plans import tables
 from soliloquy.plans.extraction import dump_turns, merge_turns
-from soliloquy.plans.stages import replace_table, write_table
+from soliloquy.operators.dedup import first_unlinked
+from soliloquy.plans.stages import replace_table, restore_table, write_table
 from soliloquy.streaming import incremental as S
 from tests.reference import normalize
 
@@ -52,3 +56,52 @@ def test_append_is_idempotent(spark, data_root):
     assert once == twice
     refs = [r[0] for r in once]
     assert len(refs) == len(set(refs))
+
+
+def test_a_table_set_aside_by_an_interrupted_run_is_restored(spark):
+    path = f"{tempfile.mkdtemp(prefix='restore-')}/turns"
+    write_table(spark.range(3), path)
+    restore_table(spark, path)
+    assert spark.read.parquet(path).count() == 3
+    os.rename(path, f"{path}.previous-0123456789ab")  # where a run stops between its renames
+    restore_table(spark, path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def _one_at_a_time(keys):
+    kept, taken = [], set()
+    for row, buckets in sorted(keys.items()):
+        if not taken & buckets:
+            kept.append(row)
+            taken |= buckets
+    return kept
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_first_unlinked_equals_arrivals_one_at_a_time(spark, seed):
+    draw = random.Random(seed)
+    keys = {i: {(b, draw.randrange(25)) for b in range(3)} for i in range(60)}
+    keys |= {100 + i: {(0, 1000 + i), (1, 1001 + i) if i % 2 else (0, 1001 + i)} for i in range(6)}
+    rows = [(i, band, bucket) for i, held in keys.items() for band, bucket in held]
+    df = spark.createDataFrame(rows, "id long, band int, bucket long")
+    assert sorted(r.id for r in first_unlinked(df, "id").collect()) == _one_at_a_time(keys)
+    assert first_unlinked(df.where("id < 0"), "id").collect() == []
+
+
+def test_dedup_stream_does_not_depend_on_batches(spark):
+    """Six texts, each near the next only: the same rows stay in 1, 3 and 6 batches, each batch
+    being a run of its own that restarts from the saved state."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghij", k=7)) for _ in range(400)]
+    texts = [" ".join(words[i * 12 : i * 12 + 200]) for i in range(6)]
+    rows = [(f"subs-es-2012-line-{i}", t, ("SUBS ES", "2012", "es/2012.txt.gz"), i, "f") for i, t in enumerate(texts)]
+    kept = []
+    for size in (6, 2, 1):
+        base = tempfile.mkdtemp(prefix="batches-")
+        for at in range(0, 6, size):
+            spark.createDataFrame(rows[at : at + size], tables.TURNS_SCHEMA).coalesce(1).write.parquet(f"{base}/in/part={at}")
+            source = spark.readStream.schema(tables.TURNS_SCHEMA).parquet(f"{base}/in")
+            S.run_dedup_stream(source, f"{base}/out").awaitTermination()
+        kept.append(sorted(r.line_id for r in S.read_kept(spark, f"{base}/out").collect()))
+    assert kept[0] == kept[1] == kept[2]
+    assert 1 < len(kept[0]) < 6
