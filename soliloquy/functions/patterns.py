@@ -16,7 +16,19 @@ NOT_WS = f"[^{WS_CLASS}]"
 # knows and a Java 17 regex does not; on a newer JVM they are already in \p{Nd}.
 NEWER_DIGITS = r"\x{16AC0}-\x{16AC9}\x{11F50}-\x{11F59}\x{1E4F0}-\x{1E4F9}"
 DIGIT = rf"[\p{{Nd}}{NEWER_DIGITS}]"
-WORD = rf"[\p{{L}}\p{{N}}_{NEWER_DIGITS}]"
+# Other letters and numbers encoded in Unicode 14 to 15.1, which a Java 17 regex does not know.
+NEWER_LETTERS = """
+870-887 889-88E 8B5-8B5 8C8-8C9 C5D-C5D CDD-CDD 170D-170D 171F-171F 1B4C-1B4C 2C2F-2C2F 2C5F-2C5F
+9FFD-9FFF A7C0-A7C1 A7D0-A7D1 A7D3-A7D3 A7D5-A7D9 A7F2-A7F4 10570-1057A 1057C-1058A 1058C-10592
+10594-10595 10597-105A1 105A3-105B1 105B3-105B9 105BB-105BC 10780-10785 10787-107B0 107B2-107BA
+10F70-10F81 11071-11072 11075-11075 1123F-11240 11740-11746 11AB0-11ABF 11F02-11F02 11F04-11F10
+11F12-11F33 12F90-12FF0 1342F-1342F 13441-13446 16A70-16ABE 1AFF0-1AFF3 1AFF5-1AFFB 1AFFD-1AFFE
+1B11F-1B122 1B132-1B132 1B155-1B155 1D2C0-1D2D3 1DF00-1DF1E 1DF25-1DF2A 1E030-1E06D 1E290-1E2AD
+1E4D0-1E4EB 1E7E0-1E7E6 1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE 2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D
+31350-323AF
+"""
+_NEWER = "".join("\\x{%s}-\\x{%s}" % tuple(span.split("-")) for span in NEWER_LETTERS.split())
+WORD = rf"[\p{{L}}\p{{N}}_{NEWER_DIGITS}{_NEWER}]"
 
 # Leading or trailing whitespace.  The trailing branch only starts at the first
 # character of a whitespace run, which keeps long inner runs linear.
@@ -43,7 +55,6 @@ TRAILING_TIMECODE = (
 # 6. Any non-empty angle-bracket tag, across lines.  HTML_TAG_OR_TAIL also matches (as
 #    group 1) a '<' with no '>' after it together with the rest of the text; replacing by
 #    "$1" deletes tags and keeps that tail, in linear time.
-HTML_TAG = r"<[^>]++>"
 HTML_TAG_OR_TAIL = r"<[^>]++>|(<[^>]*+\z)"
 # 7. Named and decimal entities; hexadecimal ones are not matched.
 HTML_ENTITY = rf"&{WORD}++;|&#{DIGIT}++;"

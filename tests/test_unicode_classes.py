@@ -1,7 +1,5 @@
 """The JVM whitespace, digit and word classes agree with Python's on every code point."""
 
-import unicodedata
-
 from pyspark.sql import functions as F
 
 from soliloquy.functions import cleaning as C
@@ -39,18 +37,7 @@ def test_digit_class_matches_python(spark):
     assert bad == []
 
 
-def test_word_class_differs_only_on_letters_newer_than_the_jvm(spark):
+def test_word_class_matches_python(spark):
     df = _frame(spark, lambda ch: f"x&{ch}{ch};y").select("cp", C.strip_html_entities(F.col("t")).alias("o"))
-    extra, missing = [], []
-    for r in df.collect():
-        ch = chr(r.cp)
-        is_word = ch.isalnum() or ch == "_"
-        if r.o == "xy" and not is_word:
-            extra.append(hex(r.cp))
-        elif r.o != "xy" and is_word:
-            missing.append(r.cp)
-    assert extra == []
-    # A JVM with older Unicode tables may not know recently encoded letters; every such
-    # character is still a letter or number in Python, and none is Latin.
-    assert all(unicodedata.category(chr(c))[0] in "LN" for c in missing)
-    assert all(c > 0x24F for c in missing)
+    bad = [hex(r.cp) for r in df.collect() if (r.o == "xy") != (chr(r.cp).isalnum() or chr(r.cp) == "_")]
+    assert bad == []
