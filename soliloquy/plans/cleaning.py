@@ -10,6 +10,8 @@ from soliloquy.functions.release import year_from_path
 from soliloquy.operators import custom, monologues, turns
 from soliloquy.plans import tables
 from soliloquy.plans.extraction import distinct_turns, dump_turns, raw_lines
+from soliloquy.plans.stages import write_table
+from soliloquy.session import run_dir
 
 MIN_WORDS = monologues.DEFAULT_MIN_WORDS
 # Lower bounds of the word-count bins of the length histogram.
@@ -198,7 +200,8 @@ def length_outliers(turn_table: DataFrame, share: float = 0.99, accuracy: int =
     The percentile is ``percentile_approx`` per year: a mergeable quantile sketch, built
     as a partial aggregation, so a release holding most of the turns never sends its
     lengths to one task (its rank error is at most turns / ``accuracy``).  The small
-    per-year threshold table is joined back by broadcast.
+    per-year threshold table is joined back by broadcast.  The lengths are used twice, so
+    they are written once, without the texts.
     """
     cleaned = C.clean_text(F.col("content"))
     sized = turn_table.select(
@@ -213,6 +216,7 @@ def length_outliers(turn_table: DataFrame, share: float = 0.99, accuracy: int =
         F.length("_clean").alias("chars"),
         C.word_count(F.col("_clean")).alias("words"),
     )
+    sized = write_table(sized, f"{run_dir(turn_table.sparkSession, 'turn-lengths')}/lengths")
     thresholds = sized.groupBy("year").agg(
         F.percentile_approx("chars", F.lit(float(share)), F.lit(int(accuracy))).alias("threshold_chars"),
         F.count(F.lit(1)).alias("release_turns"),

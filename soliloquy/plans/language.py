@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soliloquy.functions.cleaning import clean_text
@@ -86,14 +86,14 @@ def language_mix_by_release(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("monologues"),
         F.sum(F.when(F.col("language_score") >= 0.7, 1).otherwise(0)).cast("long").alias("confident"),
     )
-    totals = per.groupBy("year").agg(F.sum("monologues").alias("year_total"))
-    # One row per release year.
-    return per.join(F.broadcast(totals), "year").select(
+    # A year has one row per language here.
+    year_total = F.sum("monologues").over(Window.partitionBy("year"))
+    return per.select(
         "year",
         "language",
         F.col("monologues").cast("long"),
         "confident",
-        (F.col("monologues") / F.col("year_total")).cast("double").alias("share"),
+        (F.col("monologues") / year_total).cast("double").alias("share"),
     )
 
 

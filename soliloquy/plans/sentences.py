@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soliloquy.functions.cleaning import word_count
-from soliloquy.functions.sentences import segment_sentences
+from soliloquy.functions.sentences import segment_sentences, split_sentences
 from soliloquy.operators import monologues
 from soliloquy.plans.extraction import dump_turns
 
@@ -20,14 +20,12 @@ def segment_sentences_job(spark: SparkSession, root: str) -> DataFrame:
 def sentence_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sentences per monologue and words per sentence, per release year."""
     cands = monologues.monologue_candidates(dump_turns(spark, root))
-    per_doc = segment_sentences(cands.select("document_ref", "content")).groupBy("document_ref").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(word_count(F.col("sentence"))).alias("w")
-    )
-    joined = cands.select("document_ref", "year").join(per_doc, "document_ref", "left")
-    per_year = joined.groupBy("year").agg(
+    lengths = cands.select("year", F.transform(split_sentences(F.col("content")), word_count).alias("words"))
+    words = F.aggregate("words", F.lit(0).cast("long"), lambda total, n: total + n)
+    per_year = lengths.groupBy("year").agg(
         F.count(F.lit(1)).alias("monologues"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sentences"),
-        F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("words"),
+        F.coalesce(F.sum(F.size("words")), F.lit(0)).cast("long").alias("sentences"),
+        F.coalesce(F.sum(words), F.lit(0)).cast("long").alias("words"),
     )
     return per_year.select(
         "year",
