@@ -139,12 +139,14 @@ def split_chunks(
     limit: int | None = None,
     blocks: int | None = None,
     first_text_line: bool = False,
+    text_lines: bool = False,
 ) -> DataFrame:
     """Raw chunks of every file: ``source_file, chunk_no, chunk``, empty chunks included.
 
     Joining one file's chunks in ``chunk_no`` order with the delimiter gives its content.
     With ``first_text_line`` a ``first_line_uid`` column names the line holding the
-    chunk's first non-whitespace character (null for a blank chunk).
+    chunk's first non-whitespace character (null for a blank chunk), and with ``text_lines``
+    a column of that name lists all lines that hold one.
     """
     pieces = chunk_pieces(lines, delimiter, limit, blocks)
     # Each line gives one piece to a chunk, so (line_uid, piece) is unique per line and
@@ -158,9 +160,11 @@ def split_chunks(
     if delimiter.startswith("\n"):
         chunk = F.when(F.col("chunk_no") == 0, F.regexp_replace(chunk, "\\A\n", "")).otherwise(chunk)
     cols = ["source_file", F.col("chunk_no").cast("long").alias("chunk_no"), chunk.alias("chunk")]
+    with_text = F.filter(F.col("parts"), lambda p: has_text(p["piece"]))
     if first_text_line:
-        with_text = F.filter(F.col("parts"), lambda p: has_text(p["piece"]))
         cols.append(F.element_at(with_text, 1)["line_uid"].alias("first_line_uid"))
+    if text_lines:
+        cols.append(with_text["line_uid"].alias("text_lines"))
     return grouped.select(*cols)
 
 
@@ -197,18 +201,20 @@ def extract_turns(
     file_name_column: str | None = "file_name",
     blocks: int | None = None,
     keep_first_line: bool = False,
+    keep_text_lines: bool = False,
 ) -> DataFrame:
     """Numbered speaker turns with provenance, from a lines table.
 
     Output: ``document_ref, content, metadata<family, year, source_file>, line_id`` and,
     unless ``file_name_column`` is None, the file name.  ``record_limit`` keeps chunks
     numbered below it in each file (blank chunks count toward the limit).
-    ``keep_first_line`` adds ``first_line_uid``, the line of the turn's first character.
+    ``keep_first_line`` adds ``first_line_uid``, the line of the turn's first character, and
+    ``keep_text_lines`` adds ``text_lines``, all lines that hold some of its text.
     """
     good = accepted_lines(lines).drop("year")
-    chunks = split_chunks(good, delimiter, record_limit, blocks, first_text_line=keep_first_line)
+    chunks = split_chunks(good, delimiter, record_limit, blocks, first_text_line=keep_first_line, text_lines=keep_text_lines)
     content = strip_ws(F.col("chunk"))
-    extra = ["first_line_uid"] if keep_first_line else []
+    extra = ["first_line_uid"] * keep_first_line + ["text_lines"] * keep_text_lines
     # Trimming cannot change whether a chunk has a non-whitespace character, so blank
     # chunks are dropped before the trim is computed.
     turns = chunks.where(has_text(F.col("chunk"))).select(

@@ -253,3 +253,24 @@ def score_filter(spark: SparkSession, root: str, min_share: float = 0.5) -> Data
     return custom.score_filter(
         saved, custom.letter_share, "content", "letter_share", lambda s: s >= F.lit(min_share)
     )
+
+
+def monologue_sources(spark: SparkSession, root: str, min_words: int = monologues.DEFAULT_MIN_WORDS) -> DataFrame:
+    """The dump lines behind each monologue, and how many subtitle documents they come from.
+
+    A monologue of more than one runs from one film or episode into the next, so it is not one
+    speaker's.  Lines that only give whitespace to the turn don't count.
+    """
+    kept = monologues.filter_monologues(dump_turns(spark, root, keep_text_lines=True), min_words)
+    span = [
+        F.array_min("text_lines").alias("first_line_uid"),
+        F.array_max("text_lines").alias("last_line_uid"),
+        F.size("text_lines").cast("long").alias("lines"),
+    ]
+    held = kept.select("document_ref", *span, F.explode("text_lines").alias("line_uid"))
+    subtitles = tables.dump_lines(spark, root).select("line_uid", "subtitle_id")
+    return (
+        held.join(subtitles, "line_uid")
+        .groupBy("document_ref", "first_line_uid", "last_line_uid", "lines")
+        .agg(F.count_distinct("subtitle_id").alias("subtitles"))
+    )

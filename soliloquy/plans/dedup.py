@@ -12,7 +12,7 @@ from soliloquy.operators import dedup as D
 from soliloquy.operators import monologues
 from soliloquy.operators.language import load_language_model
 from soliloquy.plans import tables
-from soliloquy.plans.extraction import distinct_turns, dump_turns, first_releases, raw_lines
+from soliloquy.plans.extraction import distinct_turns, dump_turns, first_releases, raw_lines, release_files
 from soliloquy.plans.language import clean_and_identify, fitted_model
 from soliloquy.plans.stages import write_table
 from soliloquy.session import run_dir
@@ -409,11 +409,13 @@ def curate(
     if start_from is not None and not saved_table:
         raise ValueError("a saved stage table must be named to start from it")
     if start_from is None:
-        lines = raw_lines(spark, root)
         if dump_files is not None:
-            lines = write_table(read_dump_files(spark, dump_files), f"{out_dir}/lines")
-        if releases is not None:
-            lines = first_releases(spark, root, lines, releases)
+            chosen = None if releases is None else release_files(spark, root, dump_files, releases)
+            lines = write_table(read_dump_files(spark, dump_files, chosen), f"{out_dir}/lines")
+        elif releases is not None:
+            lines = first_releases(spark, root, raw_lines(spark, root), releases)
+        else:
+            lines = raw_lines(spark, root)
         turn_table = write_table(
             T.extract_turns(lines, prefix, family, record_limit=record_limit), f"{out_dir}/turns"
         )

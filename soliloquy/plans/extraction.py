@@ -16,7 +16,7 @@ from soliloquy.operators import dedup, turns
 from soliloquy.operators.custom import extract_records as run_extractor
 from soliloquy.operators.ranking import running_totals
 from soliloquy.plans import tables
-from soliloquy.plans.stages import replace_table, restore_table, write_table
+from soliloquy.plans.stages import replace_table, restore_table, table_exists, write_table
 from soliloquy.session import run_dir
 from soliloquy.sources.dumps import fail_on_invalid_utf8, lines_from_landed
 
@@ -35,9 +35,15 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return fail_on_invalid_utf8(tables.dump_lines(spark, root).select("source_file", "line_uid", "text"))
 
 
+def release_files(spark: SparkSession, root: str, folder: str, n: int) -> list[str]:
+    """Those files of the first ``n`` releases of the ordered release list that ``folder`` has."""
+    listed = tables.dump_releases(spark, root).orderBy("list_rank", "release_tag").limit(int(n)).select("source_file").collect()
+    return sorted({r["source_file"] for r in listed if table_exists(spark, f"{folder.rstrip('/')}/{r['source_file']}")})
+
+
 def first_releases(spark: SparkSession, root: str, lines: DataFrame, n: int) -> DataFrame:
     """The lines of the first ``n`` releases of the ordered release list."""
-    chosen = tables.dump_releases(spark, root).orderBy("list_rank").limit(int(n)).select("source_file")
+    chosen = tables.dump_releases(spark, root).orderBy("list_rank", "release_tag").limit(int(n)).select("source_file")
     return lines.join(F.broadcast(chosen), "source_file", "left_semi")
 
 
@@ -60,7 +66,7 @@ def scan_text(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_releases(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Lines of the first ``n`` releases of the ordered release list, with their tag."""
-    first = tables.dump_releases(spark, root).orderBy("list_rank").limit(int(n))
+    first = tables.dump_releases(spark, root).orderBy("list_rank", "release_tag").limit(int(n))
     # At most n rows of a release list.
     chosen = F.broadcast(first.select("source_file", "release_tag"))
     return landed_lines(spark, root).join(chosen, "source_file").select(

@@ -25,6 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or file is at ``path``."""
+    fs, target = _fs(spark, path)
+    return fs.exists(target)
+
+
 def restore_table(spark: SparkSession, path: str) -> None:
     """Put the latest set-aside version back if ``path`` has no table.
 

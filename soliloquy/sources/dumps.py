@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soliloquy.operators.ranking import running_totals
+
 DUMP_LINES_SCHEMA = T.StructType(
     [
         T.StructField("line_uid", T.LongType()),
@@ -24,6 +26,13 @@ DUMP_LINES_SCHEMA = T.StructType(
     ]
 )
 
+#: The longest start of a line that is well-formed UTF-8, with each byte read as one character.
+WELL_FORMED = (
+    r"\A(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|\xE0[\xA0-\xBF][\x80-\xBF]|\xED[\x80-\x9F][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|\xF4[\x80-\x8F][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3})*+"
+)
+
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -48,6 +57,21 @@ def fail_on_invalid_utf8(lines: DataFrame, column: str = "text") -> DataFrame:
     return lines.withColumn(column, checked.cast("string"))
 
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not valid UTF-8: line_uid, source_file, line_no, bad_byte.
+
+    ``line_no`` is the line's place in its file, from 1, and ``bad_byte`` the place in the line,
+    from 0, of the first byte that belongs to no well-formed character.  Takes lines as read,
+    for example by ``read_dump_files`` with ``check=False``.
+    """
+    text = F.col("text")
+    good = F.regexp_extract(F.decode(text.cast("binary"), "ISO-8859-1"), WELL_FORMED, 0)
+    bad_byte = F.when(~F.is_valid_utf8(text), F.length(good)).cast("long")
+    checked = lines.select("source_file", "line_uid", bad_byte.alias("bad_byte")).dropDuplicates(["source_file", "line_uid"])
+    numbered = running_totals(checked, ["source_file"], "line_uid")
+    return numbered.where("bad_byte is not null").select("line_uid", "source_file", F.col("rank").alias("line_no"), "bad_byte")
+
+
 def _path_below(spark: SparkSession, root: str, uri: Column) -> Column:
     """The part of a file's URI below ``root``, decoded.
 
@@ -65,7 +89,7 @@ def _path_below(spark: SparkSession, root: str, uri: Column) -> Column:
 
 
 def read_dump_files(
-    spark: SparkSession, root: str, relative_paths: Sequence[str] | None = None
+    spark: SparkSession, root: str, relative_paths: Sequence[str] | None = None, check: bool = True
 ) -> DataFrame:
     """Read raw dump files under ``root`` as a lines table.
 
@@ -75,7 +99,8 @@ def read_dump_files(
     ``root`` (for example ``v2016/mono/es.txt.gz``), and ``line_uid`` the 1-based line
     number in its file, computed without sending a file to one task: each split counts
     its lines, a running sum over the splits of a file gives each split's offset, and
-    the small offset table is joined back.
+    the small offset table is joined back.  A line that is not valid UTF-8 raises an error,
+    unless ``check`` is off.
     """
     root = root.rstrip("/")
     if relative_paths is None:
@@ -106,4 +131,4 @@ def read_dump_files(
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_uid"),
         "text",
     )
-    return fail_on_invalid_utf8(numbered)
+    return fail_on_invalid_utf8(numbered) if check else numbered
