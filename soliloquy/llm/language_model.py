@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -56,8 +57,8 @@ class _Vocabulary:
         self.total = total
 
     def ids(self, text: str | None) -> np.ndarray:
-        words, get = _words(text), self._ids.get
-        return np.fromiter((get(w, RARE) for w in words), np.int64, len(words))
+        words = _words(text)
+        return np.fromiter(map(self._ids.get, words, repeat(RARE)), np.int64, len(words))
 
     def pairs(self, ids: np.ndarray) -> np.ndarray:
         """Each word with the one before it, as one number."""
@@ -98,14 +99,14 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                yield from _postings(batch.iloc[at : at + 500])
+                yield _postings(batch.iloc[at : at + 500])
 
-    def _postings(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def _postings(batch: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        for doc_id, text in zip(batch.doc_id, batch.text):
+        for text in batch.text:
             ids = known.ids(text)
             if not len(ids):
-                parts.append(pd.DataFrame({"doc_id": [doc_id], "pair": [-1], "n": [0], "lift": [0], "placed": [0.0]}))
+                parts.append(([-1], [0], np.zeros(1, np.int16), [0.0]))
                 continue
             own_ids, own = np.unique(ids, return_counts=True)
             rest = max(known.total - len(ids), 1)
@@ -119,12 +120,15 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
             seen = np.where(here, common_counts[place] - n, 0) if len(common_pairs) else np.zeros(len(pairs))
             scores = np.where(seen > 0, np.log(np.maximum(seen, 1)) - context, alone)
             # The joined count replaces `alone`, so a posting carries what is to be taken off.
-            parts.append(pd.DataFrame({
-                "doc_id": doc_id, "pair": np.append(pairs[~here], -1), "n": np.append(n[~here], len(ids)),
-                "lift": np.append(np.rint((alone + context)[~here] * STEPS), 0).astype(np.int16),
-                "placed": np.append(np.zeros((~here).sum()), (scores * n).sum()),
-            }))
-        yield pd.concat(parts)
+            parts.append((
+                np.append(pairs[~here], -1),
+                np.append(n[~here], len(ids)),
+                np.append(np.rint((alone + context)[~here] * STEPS), 0).astype(np.int16),
+                np.append(np.zeros((~here).sum()), (scores * n).sum()),
+            ))
+        pair, n, lift, placed = map(np.concatenate, zip(*parts))
+        owner = np.repeat(batch.doc_id.to_numpy(), [len(part[0]) for part in parts])
+        return pd.DataFrame({"doc_id": owner, "pair": pair, "n": n, "lift": lift, "placed": placed})
 
     postings = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, pair long, n int, lift short, placed double")
     found = postings.join(counted.where(~often).withColumnRenamed("n", "seen").hint("merge"), "pair", "left")
