@@ -5,30 +5,32 @@ pairs are joined to it and summed per document.  A document's own occurrences ar
 the counts, else each text would vouch for itself.  A pair that no other document has backs
 off to the frequency of its word.
 
-The vocabulary is closed: rarer words share one entry.  Its counts, and those of the pairs
-that make up a fixed share of the corpus, have a bounded size and travel with the tasks.
-So no key of the join is hot.
+Every word counts as itself.  The counts of the most frequent words, and those of the pairs
+that make up a fixed share of the corpus, have a bounded size and travel with the tasks, so no
+key of the join is hot.  All other words are known by a hash, and their counts are joined like
+those of the pairs.  Where a count comes from doesn't change a score, but for rounding.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soliloquy.llm.tables import Stages
 
+#: So many of the most frequent words are looked up in place.
 VOCABULARY = 100_000
 BACKOFF = 0.4
 #: Pairs with more than 1/COMMON of all occurrences are looked up in place; there are fewer than COMMON.
 COMMON = 400_000
-#: Ids of a text's start and of all words outside the vocabulary.
-START, RARE = 0, 1
+#: Id of a text's start.  Frequent words have the ids after it, all others negative hashes.
+START = 0
 #: Postings carry a logarithm as a short integer in these steps; they are most of what is shuffled.
 STEPS = 512
 
@@ -49,31 +51,71 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _hashed_id(word: Column) -> Column:
+    """The id that ``_Ids`` gives to a word that is not among the frequent ones."""
+    return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(word), 1))
+
+
+class _Ids(dict):
+    def __missing__(self, word: str) -> int:
+        return ~(xxhash.xxh64_intdigest(word.encode(), 42) >> 1)
+
+
 class _Vocabulary:
     def __init__(self, words: list[str], counts: list[int], total: int):
-        self._ids = {word: i + 2 for i, word in enumerate(words)}
-        self.size = len(words) + 2
-        self.counts = np.array([0, total - sum(counts), *counts], float)
+        self._ids = _Ids((word, i + 1) for i, word in enumerate(words))
+        self.size = len(words) + 1
+        self.counts = np.array([0, *counts], float)
         self.total = total
 
     def ids(self, text: str | None) -> np.ndarray:
         words = _words(text)
-        return np.fromiter(map(self._ids.get, words, repeat(RARE)), np.int64, len(words))
+        return np.fromiter(map(self._ids.__getitem__, words), np.int64, len(words))
+
+    def pairs(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Each pair as one number: exact for two frequent words, else a negative hash."""
+        hashed = ((before + 1) * np.int64(6364136223846793005) + word) | np.int64(-(2**63))
+        return np.where((before < 0) | (word < 0), hashed, before * self.size + word)
 
-    def pairs(self, ids: np.ndarray) -> np.ndarray:
-        """Each word with the one before it, as one number."""
-        return np.concatenate([[START], ids[:-1]]) * self.size + ids
+
+def _before(ids: np.ndarray) -> np.ndarray:
+    return np.concatenate([[START], ids[:-1]])
 
 
 def _pair_counts(docs: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """(pair, n, before, word); the last two are the ids of hashed words, 0 for frequent ones."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [vocabulary.pairs(ids) for ids in map(vocabulary.ids, batch.text) if len(ids)]
-            if held:
-                pairs, n = np.unique(np.concatenate(held), return_counts=True)
-                yield pd.DataFrame({"pair": pairs, "n": n})
-
-    return docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            exact, hashed = [], []
+            for ids in map(vocabulary.ids, batch.text):
+                if len(ids):
+                    triples = np.stack([vocabulary.pairs(_before(ids), ids), _before(ids), ids])
+                    exact.append(triples[0, triples[0] >= 0])
+                    hashed.append(triples[:, triples[0] < 0])
+            if exact:
+                pairs, n = np.unique(np.concatenate(exact), return_counts=True)
+                yield pd.DataFrame({"pair": pairs, "n": n, "before": 0, "word": 0})
+                triples = np.concatenate(hashed, axis=1)
+                pairs, at, n = np.unique(triples[0], return_index=True, return_counts=True)
+                yield pd.DataFrame({"pair": pairs, "n": n, "before": np.minimum(triples[1, at], 0), "word": np.minimum(triples[2, at], 0)})
+
+    counts = docs.select("text").mapInPandas(count, "pair long, n long, before long, word long")
+    return counts.groupBy("pair").agg(F.sum("n").alias("n"), F.min("before").alias("before"), F.min("word").alias("word"))
+
+
+def _seen(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """(pair, seen, before_seen, word_seen): counts of pairs, and those of their hashed words, else
+    0.  Hashed words are in it by themselves too, with their id as the pair."""
+    none = F.lit(0).cast("long")
+    counts = words.where("n > 1").select(_hashed_id(F.col("word")).alias("id"), F.col("n").alias("of_id"))
+    hashed = pairs.where("pair < 0")
+    for side in ("before", "word"):
+        # A frequent word has no row to find; the pair's own number spreads these over the tasks.
+        key = F.when(F.col(side) < 0, F.col(side)).otherwise(F.col("pair"))
+        hashed = hashed.join(counts, key == F.col("id"), "left").withColumn(f"{side}_seen", F.coalesce("of_id", none)).drop("id", "of_id")
+    exact = pairs.where("pair >= 0").select("pair", "n", none, none)
+    return exact.union(hashed.select("pair", "n", "before_seen", "word_seen")).union(counts.select("id", "of_id", none, none)).toDF("pair", "seen", "before_seen", "word_seen")
 
 
 def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
@@ -92,27 +134,30 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
 
     # A pair seen once is only in the document that is being scored.
     counted = stages.save(_pair_counts(docs, known).where("n > 1"), "pairs")
-    often = F.col("n") > F.lit(total / COMMON)
-    common = counted.where(often).orderBy("pair").toPandas()
+    often = (F.col("n") > F.lit(total / COMMON)) & (F.col("pair") >= 0)
+    common = counted.where(often).select("pair", "n").orderBy("pair").toPandas()
     common_pairs, common_counts = common["pair"].to_numpy(np.int64), common["n"].to_numpy(float)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                yield _postings(batch.iloc[at : at + 500])
+            for at in range(0, len(batch), 200):
+                yield _postings(batch.iloc[at : at + 200])
 
     def _postings(batch: pd.DataFrame) -> pd.DataFrame:
         parts = []
         for text in batch.text:
             ids = known.ids(text)
             if not len(ids):
-                parts.append(([-1], [0], np.zeros(1, np.int16), [0.0]))
+                parts.append(([-1], [0], np.zeros(1, np.int16), [0], [0], [0.0]))
                 continue
             own_ids, own = np.unique(ids, return_counts=True)
             rest = max(known.total - len(ids), 1)
-            others = lambda of: np.maximum(known.counts[of] - own[np.minimum(np.searchsorted(own_ids, of), len(own) - 1)], 1)
-            pairs, n = np.unique(known.pairs(ids), return_counts=True)
-            before, word = pairs // known.size, pairs % known.size
+            own_of = lambda of: own[np.minimum(np.searchsorted(own_ids, of), len(own) - 1)]
+            # Hashed words count as 1 here; what they have beyond it is joined.
+            others = lambda of: np.where(of < 0, 1, np.maximum(known.counts[np.maximum(of, 0)] - own_of(of), 1))
+            before = _before(ids)
+            pairs, at, n = np.unique(known.pairs(before, ids), return_index=True, return_counts=True)
+            before, word = before[at], ids[at]
             alone = np.log(backoff * others(word) / rest)
             context = np.log(np.where(before == START, max(texts - 1, 1), others(before)))
             place = np.minimum(np.searchsorted(common_pairs, pairs), max(len(common_pairs) - 1, 0))
@@ -120,20 +165,25 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
             seen = np.where(here, common_counts[place] - n, 0) if len(common_pairs) else np.zeros(len(pairs))
             scores = np.where(seen > 0, np.log(np.maximum(seen, 1)) - context, alone)
             # The joined count replaces `alone`, so a posting carries what is to be taken off.
+            hashed = own_ids < 0
+            alone_too = np.zeros(hashed.sum() + 1, np.int64)
             parts.append((
-                np.append(pairs[~here], -1),
-                np.append(n[~here], len(ids)),
-                np.append(np.rint((alone + context)[~here] * STEPS), 0).astype(np.int16),
-                np.append(np.zeros((~here).sum()), (scores * n).sum()),
+                np.concatenate([pairs[~here], own_ids[hashed], [-1]]),
+                np.concatenate([n[~here], own[hashed], [len(ids)]]),
+                np.append(np.rint((alone + context)[~here] * STEPS), alone_too).astype(np.int16),
+                np.append(np.where(before < 0, own_of(before), 0)[~here], alone_too).astype(np.int32),
+                np.append(np.where(word < 0, own_of(word), 0)[~here], alone_too).astype(np.int32),
+                np.append(np.zeros((~here).sum() + hashed.sum()), (scores * n).sum()),
             ))
-        pair, n, lift, placed = map(np.concatenate, zip(*parts))
+        pair, n, lift, own_before, own_word, placed = map(np.concatenate, zip(*parts))
         owner = np.repeat(batch.doc_id.to_numpy(), [len(part[0]) for part in parts])
-        return pd.DataFrame({"doc_id": owner, "pair": pair, "n": n, "lift": lift, "placed": placed})
+        return pd.DataFrame({"doc_id": owner, "pair": pair, "n": n, "lift": lift, "own_before": own_before, "own_word": own_word, "placed": placed})
 
-    postings = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, pair long, n int, lift short, placed double")
-    found = postings.join(counted.where(~often).withColumnRenamed("n", "seen").hint("merge"), "pair", "left")
+    postings = docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, pair long, n int, lift short, own_before int, own_word int, placed double")
+    found = postings.join(_seen(counted.where(~often), words).hint("merge"), "pair", "left")
     others = F.col("seen") - F.col("n")
-    gain = F.when(F.col("pair") == -1, F.col("placed")).when(others > 0, F.col("n") * (F.log(others) - F.col("lift") / STEPS)).otherwise(0.0)
+    hashed = F.log(F.greatest(F.col("before_seen") - F.col("own_before"), F.lit(1))) + F.log(F.greatest(F.col("word_seen") - F.col("own_word"), F.lit(1)))
+    gain = F.when(F.col("pair") == -1, F.col("placed")).when(others > 0, F.col("n") * (F.log(others) - F.col("lift") / STEPS - hashed)).otherwise(0.0)
     n_words = F.sum(F.when(F.col("pair") == -1, F.col("n")).otherwise(0))
     summed = found.groupBy("doc_id").agg(n_words.alias("n_words"), F.sum(gain).alias("log_score"))
     return summed.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -90,11 +90,12 @@ def test_repeated_lines_keep_the_first_and_their_offsets(spark, odd):
     assert cut[1] is None and cut[2] == ""
 
 
-def test_language_model_matches_direct_counts(spark, odd):
+@pytest.mark.parametrize("vocabulary", [language_model.VOCABULARY, 12, 0])
+def test_language_model_matches_direct_counts(spark, odd, vocabulary):
     draw = random.Random(4)
     words = [sentence(draw, 1) for _ in range(30)]
     rows = [(i, " ".join(draw.choices(words, k=draw.randrange(1, 40)))) for i in range(40)] + [(50, None), (51, " ")]
-    got = {r.doc_id: r for r in language_model.backoff_scores(frame(spark, rows)).collect()}
+    got = {r.doc_id: r for r in language_model.backoff_scores(frame(spark, rows), vocabulary).collect()}
     texts = {i: (t or "").split() for i, t in rows}
     single = Counter(w for t in texts.values() for w in t)
     pairs = Counter(p for t in texts.values() for p in zip(["<s>", *t], t))
@@ -110,6 +111,14 @@ def test_language_model_matches_direct_counts(spark, odd):
     assert language_model.backoff_scores(frame(spark, [])).count() == 0
 
 
+def test_unseen_words_score_worst_beyond_the_frequent_ones(spark):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(draw.choices(words, k=60))) for i in range(60)] + [(99, " ".join(f"unseen{i}" for i in range(60)))]
+    scores = {r.doc_id: r.per_word for r in language_model.backoff_scores(frame(spark, rows), vocabulary=20).collect()}
+    assert scores.pop(99) < min(scores.values()) - 1
+
+
 def test_shards_move_only_into_the_new_one(spark, odd):
     rows = [(i, "é" * (i % 9)) for i in range(3000)]
     tree = sharding.topology(24)
