@@ -29,7 +29,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines of documents that repeat an earlier line of the corpus, with their offsets."""
+    """Lines and long passages of documents that an earlier place of the corpus has, with their offsets."""
     return repeated_units(tables.read(spark, sf_dir, "documents"))
 
 

@@ -90,6 +90,18 @@ def test_repeated_lines_keep_the_first_and_their_offsets(spark, odd):
     assert cut[1] is None and cut[2] == ""
 
 
+def test_repeated_passages_inside_lines(spark):
+    draw = random.Random(10)
+    shared, own = sentence(draw, 60), [sentence(draw, 20) for _ in range(5)]
+    rows = [(1, f"{own[0]} {shared} {own[1]}"), (2, f"{own[2]}\n{own[3]} {shared.upper()}\n{own[4]}"), (3, "ha " * 40)]
+    docs = frame(spark, rows)
+    (found,) = substrings.repeated_units(docs).collect()
+    assert (found.doc_id, found.first_doc_id, found.first_start) == (2, 1, len(own[0]) + 1)
+    assert rows[1][1][found.start : found.start + found.length] == shared.upper()
+    cut = {r.doc_id: r.text for r in substrings.without_repeats(docs).collect()}
+    assert cut == dict(rows) | {2: f"{own[2]}\n{own[3]} \n{own[4]}"}
+
+
 @pytest.mark.parametrize("vocabulary", [language_model.VOCABULARY, 12, 0])
 def test_language_model_matches_direct_counts(spark, odd, vocabulary):
     draw = random.Random(4)
