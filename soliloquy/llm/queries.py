@@ -13,9 +13,11 @@ from soliloquy.llm.language_model import backoff_scores
 from soliloquy.llm.near_duplicates import near_duplicates
 from soliloquy.llm.packing import pack
 from soliloquy.llm.quality import quality_scores
+from soliloquy.llm.secret_scans import finding_digests, scan_versions
 from soliloquy.llm.sharding import assign, topology
 from soliloquy.llm.substrings import repeated_units
 from soliloquy.llm.toxicity import toxicity_scores
+from soliloquy.session import run_dir
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +76,8 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = rules.judge(tables.read(spark, sf_dir, "documents"), tables.read(spark, sf_dir, "labels"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in documents, scanned with a new ledger."""
+    return finding_digests(scan_versions(tables.read(spark, sf_dir, "documents"), f"{run_dir(spark, 'secret-ledger')}/ledger"))
