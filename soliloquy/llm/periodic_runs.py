@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -100,19 +101,20 @@ def _may_hold_runs(ids: np.ndarray, text: np.ndarray, window: int) -> np.ndarray
 
 def _runs_of_texts(texts: list[list[bytes]], least_words: int, least_times: int) -> dict[int, list[tuple[int, int, int]]]:
     """The runs of each text that has some, by start and period."""
-    numbers: dict[bytes, int] = {}
     held = [i for i, words in enumerate(texts) if len(words) >= least_words]
     if not held:
         return {}
     sizes = np.array([len(texts[i]) for i in held])
-    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for i in held for w in texts[i]), np.int64, sizes.sum())
+    hashes = np.fromiter(map(hash, chain.from_iterable(texts[i] for i in held)), np.int64, sizes.sum())
     text = np.repeat(np.arange(len(held)), sizes)
-    ids += text * len(numbers)  # texts share no word
-    suspect = _may_hold_runs(ids, text, least_words - least_words // least_times)
-    chosen = suspect[text]
-    starts = np.concatenate([[0], np.cumsum(np.where(suspect, sizes, 0))])
+    suspect = _may_hold_runs(hashes + text, text, least_words - least_words // least_times)
+    held, sizes = [i for i, chosen in zip(held, suspect) if chosen], sizes[suspect]
+    numbers: dict[bytes, int] = {}
+    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for i in held for w in texts[i]), np.int64, sizes.sum())
+    ids += np.repeat(np.arange(len(held)), sizes) * len(numbers)  # texts share no word
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     runs: dict[int, list] = {}
-    for start, length, period in sorted(find_runs(ids[chosen], least_words, least_times), key=lambda run: (run[0], run[2])):
+    for start, length, period in sorted(find_runs(ids, least_words, least_times), key=lambda run: (run[0], run[2])):
         of = int(np.searchsorted(starts, start, "right")) - 1
         runs.setdefault(held[of], []).append((start - int(starts[of]), length, period))
     return runs
