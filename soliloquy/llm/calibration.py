@@ -30,13 +30,14 @@ def isotonic(scored: DataFrame, low: float, high: float) -> tuple[np.ndarray, np
     """
     held = F.round(F.least(F.greatest("score", F.lit(low)), F.lit(high)) * _BINS_PER_UNIT)
     bins = scored.groupBy(held.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).orderBy("bin").collect()
+    # Half a row of doubt keeps the ends off 0 and 1.  It counts while pooling, so that the curve rises.
+    share = lambda pool: (pool[1] + 0.25) / (pool[0] + 0.5)
     pools: list[list[float]] = []  # rows, ones, sum of score * rows
     for row in bins:
         pools.append([row["n"], row["ones"], row["bin"] / _BINS_PER_UNIT * row["n"]])
-        while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
+        while len(pools) > 1 and share(pools[-2]) >= share(pools[-1]):
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
     if not pools:
         return np.array([0.0]), np.array([0.5])
-    # Half a row of doubt keeps the ends off 0 and 1.
-    return np.array([s / n for n, _, s in pools]), np.array([(ones + 0.25) / (n + 0.5) for n, ones, _ in pools])
+    return np.array([s / n for n, _, s in pools]), np.array([share(pool) for pool in pools])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from soliloquy.llm.components import connected_components
 from soliloquy.llm.shingles import MinHash, shingle_set
-from soliloquy.llm.tables import Stages, sized
+from soliloquy.llm.tables import Stages, sized, sliced
 
 WIDTH = 5
 PERCENT = 80
@@ -47,7 +47,7 @@ def minhash_for(percent: int, rows: int = ROWS_PER_BAND) -> MinHash:
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         family = minhash_for(percent)
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text, width) for text in batch.text]
             yield pd.DataFrame({
                 "doc_id": batch.doc_id,
@@ -62,7 +62,7 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _full_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         family = minhash_for(percent)
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingle_set(text, width) for text in batch.text]
             held = [i for i, s in enumerate(sets) if len(s)]
             yield pd.DataFrame({

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soliloquy.llm.tables import Stages, sized
+from soliloquy.llm.tables import Stages, sized, sliced
 from soliloquy.plans.stages import table_exists
 
 
@@ -54,13 +54,15 @@ RULES = (
     Rule("address", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,99}:([^\s/:@]{1,99})@", 6, 1),
 )
 
+#: Unseen texts up to which their list is sent to every executor; a row takes some 300 bytes.
+_SENT = 300_000
 _LEDGER = "blob binary, rules array<string>, rule array<string>, start array<long>, stop array<long>"
 
 
 def _scan(rules: Sequence[Rule]):
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compiled = {rule.key: (re.compile(rule.pattern), rule) for rule in rules}
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for blob, text, pending in zip(batch.blob, batch.text, batch.pending):
                 found = [
@@ -98,7 +100,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
         pending = F.array_except(pending, F.coalesce("applied", F.array().cast("array<string>")))
     unseen = stages.save(places.select(F.col("blob").alias("of"), "place", pending.alias("pending")).where(F.size("pending") > 0), "unseen")
     here = F.struct(*path).eqNullSafe(F.col("place")) & (F.col("blob") == F.col("of"))
-    found = addressed.join(sized(unseen), here).select("blob", "text", "pending").mapInPandas(_scan(rules), _LEDGER)
+    found = addressed.join(sized(unseen, _SENT), here).select("blob", "text", "pending").mapInPandas(_scan(rules), _LEDGER)
     found.write.mode("append").parquet(ledger)
 
     rank = F.array_position(F.array(*map(F.lit, keys)), F.col("hit.rule")).cast("int")

@@ -32,7 +32,7 @@ RATIO = 5
 #: Groups with more words are divided again.
 GROUP = 2_000
 #: Words that a task counts before it passes the counts on.
-_COUNTED = 500_000
+_COUNTED = 150_000
 _FAR = 9
 
 

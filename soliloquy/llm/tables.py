@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ class Stages:
         return write_table(df, f"{self._folder}/{name}")
 
 
+def sliced(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """Arrow batches in parts of a few rows, so that what a task makes of them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from collections.abc import Iterable
 
 import numpy as np
 
 #: Words kept by a worker; beyond it the store starts anew, so its memory stays bounded.
-STORED_WORDS = 500_000
+STORED_WORDS = 100_000
 _END = "<|startoftext|>"
 
 
+@functools.cache
+def _stays_apart(letter: str) -> bool:
+    """Whether a mark behind this letter is a token of its own.  It isn't if normalising ends the
+    letter in a combining mark, which then belongs to the mark behind it."""
+    return unicodedata.normalize("NFC", letter.lower())[-1].isalpha()
+
+
 class WordTokenizer:
     """Ids as ``tokenizers`` gives them for a vocabulary that drops white space.
 
@@ -47,7 +55,7 @@ class WordTokenizer:
             self._ids = {"": b""}
         new = set().union(*runs) - self._ids.keys()
         # A word with one mark behind it is encoded as the word and the mark.
-        marked = [r for r in new if r[-1] in ".," and r[:-1].isalpha()]
+        marked = [r for r in new if r[-1] in ".," and r[:-1].isalpha() and _stays_apart(r[-2])]
         whole = ({r[:-1] for r in marked} | {".", ","} | new.difference(marked)) - self._ids.keys()
         self._encode(list(whole))
         for run in marked:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from soliloquy.llm import packing, queries, quality, rules, tables, toxicity
+from soliloquy.llm import calibration, packing, queries, quality, rules, tables, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,13 @@ def test_models_without_labels_or_text(spark):
     assert quality.quality_scores(empty, none).count() == toxicity.toxicity_scores(empty, none).count() == rules.judge(empty, none).count() == 0
 
 
+@pytest.mark.parametrize("ones", [[0, 0, 1, 1], [1, 0, 0, 1, 0, 1], [0], [1, 1], [0, 1, 1, 1, 1, 1, 1]])
+def test_calibration_rises_with_small_pools(spark, ones):
+    rows = [(i / 10, float(y)) for i, y in enumerate(ones)]
+    scores, shares = calibration.isotonic(spark.createDataFrame(rows, "score double, label double"), -1.0, 2.0)
+    assert all(np.diff(scores) > 0) and all(np.diff(shares) > 0) and 0 < shares[0] and shares[-1] < 1
+
+
 def test_grammar_weighs_clauses():
     model = toxicity.ToxicityModel({"idiot$": 1.0})
     plain, aimed, denied, quoted = (model.clause(x) for x in ("what an idiot", "you idiot", "not an idiot", "he wrote a long idiot"))
@@ -56,7 +63,7 @@ def test_pieces_have_the_tokenizer_s_ids(spark, vocabulary):
     from tokenizers import Tokenizer
 
     # Made up: special strings, odd spaces, marks and scripts inside words.
-    draw, bits = random.Random(1), ["Hello,", "it's", "...", "x.,", "<|endoftext|>", "a<|startoftext|>b", " ", "é", "ΟΔΟΣ.", "12.5", "日本", "\r", "\t", "İ", "don't.", ""]
+    draw, bits = random.Random(1), ["Hello,", "it's", "...", "x.,", "<|endoftext|>", "a<|startoftext|>b", " ", "é", "ΟΔΟΣ.", "12.5", "日本", "\r", "\t", "İ", "don't.", "", "ALİ.", "क़.", "שׁ,", "café."]
     rows = [(i, draw.choice([" ", "\n", "  "]).join(draw.choices(bits, k=draw.randrange(1, 900)))) for i in range(25)] + [(90, None), (91, "")]
     tokenizer, want = Tokenizer.from_file(vocabulary), {}
     for i, text in rows:
