@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from soliloquy.functions.cleaning import word_count
 from soliloquy.functions.sentences import segment_sentences, split_sentences
 from soliloquy.operators import monologues
+from soliloquy.operators.abbreviations import learn_abbreviations, stop_counts
 from soliloquy.plans.extraction import dump_turns
+from soliloquy.plans.stages import write_table
+from soliloquy.session import run_dir
 
 
 def segment_sentences_job(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +37,16 @@ def sentence_stats(spark: SparkSession, root: str) -> DataFrame:
         (F.col("sentences") / F.col("monologues")).cast("double").alias("sentences_per_monologue"),
         F.when(F.col("sentences") > 0, F.col("words") / F.col("sentences")).cast("double").alias("words_per_sentence"),
     )
+
+
+def learned_abbreviations(texts: DataFrame, save_to: str | None = None) -> DataFrame:
+    """The abbreviations of a corpus (``content``), learned from it and saved: ``abbreviation,
+    with_stop, without_stop``.  ``load_abbreviations`` reads them for ``segment_sentences``."""
+    run = run_dir(texts.sparkSession, "abbreviations")
+    counts = write_table(stop_counts(texts), f"{run}/stop-counts")
+    return write_table(learn_abbreviations(counts), save_to or f"{run}/abbreviations")
+
+
+def load_abbreviations(spark: SparkSession, path: str) -> list[str]:
+    """A saved list of abbreviations; a language has some hundreds at most."""
+    return sorted(r["abbreviation"] for r in spark.read.parquet(path).select("abbreviation").collect())

@@ -31,6 +31,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies in a folder; nothing if there is no such folder."""
+    fs, target = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(target)] if fs.exists(target) else []
+
+
+def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Rename a finished folder to ``path``, which must not exist."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or not fs.rename(_fs(spark, staged)[1], target):
+        raise RuntimeError(f"could not move {staged} to {path}")
+
+
 def restore_table(spark: SparkSession, path: str) -> None:
     """Put the latest set-aside version back if ``path`` has no table.
 
