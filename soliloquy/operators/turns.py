@@ -88,12 +88,15 @@ def normalize_line_end(text: Column, is_last_line: Column) -> Column:
     return F.replace(kept, F.lit("\r"), F.lit("\n"))
 
 
-def numbered_lines(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None) -> DataFrame:
+def numbered_lines(
+    lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, blocks: int | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """Lines with their 1-based ``line_no``, normalized ``text`` and delimiter offsets.
 
-    A repeated input row appears as often as it was given.
+    A repeated input row appears as often as it was given.  ``index`` is a stored result of
+    ``index_lines`` over all lines of the files, of which ``lines`` may then be a part.
     """
-    idx = index_lines(lines, delimiter, blocks)
+    idx = index_lines(lines, delimiter, blocks) if index is None else index
     # The narrow index is the hashed build side, so the text is shuffled once and never
     # sorted here.  Repeated input rows stay repeated.
     joined = lines.join(idx.hint("shuffle_hash"), ["source_file", "line_uid"])
@@ -112,14 +115,15 @@ def chunk_pieces(
     delimiter: str = DEFAULT_DELIMITER,
     limit: int | None = None,
     blocks: int | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Each line cut at the delimiter: ``source_file, line_uid, chunk_no, piece``.
+    """Each line cut at the delimiter: ``source_file, line_uid, chunk_no, piece, piece_no``.
 
     A piece is the part of one line that belongs to one chunk; the LF joining a line to
     the one before starts its first piece.  ``limit`` keeps pieces of chunks numbered
     below it, before any shuffle.
     """
-    nl = numbered_lines(lines, delimiter, blocks)
+    nl = numbered_lines(lines, delimiter, blocks, index)
     lead = "\n" if delimiter.startswith("\n") else ""
     joined_text = F.concat(F.when(F.col("line_no") > 1, F.lit("\n")).otherwise(F.lit(lead)), F.col("text"))
     pieces = nl.select(
@@ -127,7 +131,7 @@ def chunk_pieces(
         "line_uid",
         "chunk_base",
         F.posexplode(F.split(joined_text, re.escape(delimiter), -1)).alias("k", "piece"),
-    ).select("source_file", "line_uid", (F.col("chunk_base") + F.col("k")).alias("chunk_no"), "piece")
+    ).select("source_file", "line_uid", (F.col("chunk_base") + F.col("k")).alias("chunk_no"), "piece", F.col("k").alias("piece_no"))
     if limit is not None:
         pieces = pieces.where(F.col("chunk_no") < F.lit(int(limit)))
     return pieces
@@ -140,19 +144,22 @@ def split_chunks(
     blocks: int | None = None,
     first_text_line: bool = False,
     text_lines: bool = False,
+    first_piece: bool = False,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Raw chunks of every file: ``source_file, chunk_no, chunk``, empty chunks included.
 
     Joining one file's chunks in ``chunk_no`` order with the delimiter gives its content.
     With ``first_text_line`` a ``first_line_uid`` column names the line holding the
     chunk's first non-whitespace character (null for a blank chunk), and with ``text_lines``
-    a column of that name lists all lines that hold one.
+    a column of that name lists all lines that hold one.  ``first_piece`` adds which piece of its
+    line that first character is in, from 0.
     """
-    pieces = chunk_pieces(lines, delimiter, limit, blocks)
+    pieces = chunk_pieces(lines, delimiter, limit, blocks, index)
     # Each line gives one piece to a chunk, so (line_uid, piece) is unique per line and
     # array_distinct removes exactly the copies of repeated input rows.
     grouped = pieces.groupBy("source_file", "chunk_no").agg(
-        F.array_distinct(F.array_sort(F.collect_list(F.struct("line_uid", "piece")))).alias("parts")
+        F.array_distinct(F.array_sort(F.collect_list(F.struct("line_uid", "piece", *["piece_no"] * first_piece)))).alias("parts")
     )
     # A chunk of the file's first line starts with the artificial LF of a line-initial
     # delimiter; it is not part of the content.
@@ -163,6 +170,8 @@ def split_chunks(
     with_text = F.filter(F.col("parts"), lambda p: has_text(p["piece"]))
     if first_text_line:
         cols.append(F.element_at(with_text, 1)["line_uid"].alias("first_line_uid"))
+    if first_piece:
+        cols.append(F.element_at(with_text, 1)["piece_no"].alias("first_piece"))
     if text_lines:
         cols.append(with_text["line_uid"].alias("text_lines"))
     return grouped.select(*cols)
@@ -202,6 +211,8 @@ def extract_turns(
     blocks: int | None = None,
     keep_first_line: bool = False,
     keep_text_lines: bool = False,
+    keep_first_piece: bool = False,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Numbered speaker turns with provenance, from a lines table.
 
@@ -210,11 +221,12 @@ def extract_turns(
     numbered below it in each file (blank chunks count toward the limit).
     ``keep_first_line`` adds ``first_line_uid``, the line of the turn's first character, and
     ``keep_text_lines`` adds ``text_lines``, all lines that hold some of its text.
+    ``keep_first_piece`` adds ``first_piece``, the piece of the line that the turn begins in.
     """
     good = accepted_lines(lines).drop("year")
-    chunks = split_chunks(good, delimiter, record_limit, blocks, first_text_line=keep_first_line, text_lines=keep_text_lines)
+    chunks = split_chunks(good, delimiter, record_limit, blocks, keep_first_line, keep_text_lines, keep_first_piece, index)
     content = strip_ws(F.col("chunk"))
-    extra = ["first_line_uid"] * keep_first_line + ["text_lines"] * keep_text_lines
+    extra = ["first_line_uid"] * keep_first_line + ["text_lines"] * keep_text_lines + ["first_piece"] * keep_first_piece
     # Trimming cannot change whether a chunk has a non-whitespace character, so blank
     # chunks are dropped before the trim is computed.
     turns = chunks.where(has_text(F.col("chunk"))).select(
