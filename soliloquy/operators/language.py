@@ -18,6 +18,7 @@ space) before trigrams are taken, so case and punctuation do not change the resu
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -32,6 +33,13 @@ NUM_BUCKETS = 1 << BUCKET_BITS
 DEFAULT_LABELS = ("en", "es", "fr", "it", "pt")
 DEFAULT_SCALE = 3.0
 DEFAULT_SMOOTHING = 1.0
+#: Counts that a trigram starts with in ``Familiarity``.
+RARE = 0.1
+#: Folds by which a language's own texts are scored without having been counted.
+FOLDS = 5
+#: How much the mean log probability of long texts of one language varies, and how many
+#: deviations below the mean a text begins to be strange.
+TEXT_SPREAD, STRANGE = 0.2, -1.7
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,14 +122,40 @@ def fit_counts(train: DataFrame) -> DataFrame:
     return partial.groupBy("language", "bucket").agg(F.sum("n").cast("long").alias("n"))
 
 
+@dataclass(frozen=True)
+class Familiarity:
+    """How well texts of each language usually fit its own trigrams, so that a text in none of the
+    languages stands out.
+
+    ``log_p`` counts trigrams that a language never had as rare ones.  ``mean`` and ``spread``
+    describe the mean log probability of its own texts, by models that had not seen them.
+    """
+
+    labels: tuple[str, ...]
+    log_p: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+
+    def of(self, ids: np.ndarray, label: str) -> float:
+        """Between 0 and 1: whether a text with these trigrams can be of this language."""
+        at = self.labels.index(label)
+        spread = math.hypot(TEXT_SPREAD, self.spread[at] / math.sqrt(len(ids)))
+        return 1 / (1 + math.exp(-4 * max((self.log_p[at, ids].mean() - self.mean[at]) / spread - STRANGE, -9)))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities ``log_p[label, bucket]`` and the buckets seen in training."""
+    """Log probabilities ``log_p[label, bucket]`` and the buckets seen in training.
+
+    With ``familiar`` a text in none of the languages gets a low score; without it, the score only
+    says how far the best language is ahead of the others.
+    """
 
     labels: tuple[str, ...]
     log_p: np.ndarray
     seen: np.ndarray
     scale: float = DEFAULT_SCALE
+    familiar: Familiarity | None = None
 
     @classmethod
     def from_counts(
@@ -147,8 +181,8 @@ class LanguageModel:
         langs: list[str | None] = []
         scores: list[float | None] = []
         for t in texts:
-            ids = trigram_buckets(t)
-            ids = ids[self.seen[ids]] if len(ids) else ids
+            every = trigram_buckets(t)
+            ids = every[self.seen[every]] if len(every) else every
             if len(ids) == 0:
                 langs.append(None)
                 scores.append(None)
@@ -158,7 +192,8 @@ class LanguageModel:
             prob = z / z.sum()
             best = int(np.argmax(prob))
             langs.append(self.labels[best])
-            scores.append(round(float(prob[best]), 4))
+            known = 1.0 if self.familiar is None else self.familiar.of(every, self.labels[best])
+            scores.append(round(float(prob[best]) * known, 4))
         return pd.DataFrame({"language": langs, "language_score": scores})
 
 
@@ -181,6 +216,47 @@ def fit_language_model(
     return LanguageModel.from_counts(counts, scale), counts
 
 
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """Log probability of each bucket, per row of counts; depends on that row alone."""
+    kinds = (counts > 0).sum(axis=-1, keepdims=True) + 1
+    return np.log((counts + RARE) / (counts.sum(axis=-1, keepdims=True) + RARE * kinds)).astype(np.float32)
+
+
+def fit_familiarity(train: DataFrame) -> Familiarity:
+    """Fit on labelled rows (sample_id, language, text).
+
+    Trigrams are counted per fold, in one pass.  A second pass scores each text by its language's
+    counts less those of its own fold, and only sums per language leave the tasks.
+    """
+    spark = train.sparkSession
+    folded = train.select(F.concat_ws("/", "language", F.pmod(F.xxhash64("sample_id"), F.lit(FOLDS))).alias("language"), "text")
+    table = fit_counts(folded).toPandas()  # at most labels x folds x buckets
+    keys = table["language"].str.rsplit("/", n=1, expand=True) if len(table) else pd.DataFrame({0: [], 1: []})
+    labels = tuple(sorted(keys[0].unique()))
+    counts = np.zeros((len(labels), FOLDS, NUM_BUCKETS), np.float32)
+    counts[keys[0].map({x: i for i, x in enumerate(labels)}).to_numpy(int), keys[1].to_numpy(int), table["bucket"].to_numpy(int)] = table["n"]
+    whole = counts.sum(axis=1)
+    shipped = spark.sparkContext.broadcast((labels, _log_shares(whole[:, None] - counts)))
+
+    def score(batches):
+        labels, others = shipped.value
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["language"], batch["text"]):
+                label, fold = key.rsplit("/", 1)
+                ids = trigram_buckets(text)
+                if len(ids) and label in labels:
+                    rows.append((label, len(ids), float(others[labels.index(label), int(fold), ids].mean())))
+            if rows:
+                yield pd.DataFrame(rows, columns=["language", "n", "fit"])
+
+    scored = folded.mapInPandas(score, "language string, n long, fit double")
+    sums = scored.groupBy("language").agg(F.avg("fit").alias("mean"), F.avg(F.col("fit") * F.col("fit") * F.col("n")).alias("a"), F.avg(F.col("fit") * F.col("n")).alias("b"), F.avg("n").alias("n"))
+    found = {r["language"]: (r["mean"], math.sqrt(max(r["a"] - 2 * r["mean"] * r["b"] + r["mean"] ** 2 * r["n"], 0.0))) for r in sums.collect()}
+    usual = np.array([found.get(label, (0.0, 0.0)) for label in labels]).reshape(-1, 2)
+    return Familiarity(labels, _log_shares(whole), usual[:, 0], usual[:, 1])
+
+
 def load_language_model(spark: SparkSession, path: str, scale: float = DEFAULT_SCALE) -> LanguageModel:
     return LanguageModel.from_counts(spark.read.schema(MODEL_SCHEMA).parquet(path), scale)
 

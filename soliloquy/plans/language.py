@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ def fitted_model(spark: SparkSession, root: str, save_to: str | None = None) ->
     return model
 
 
+def knowing_model(spark: SparkSession, root: str) -> L.LanguageModel:
+    """The identifier, with a low score for texts in a language that it doesn't know."""
+    train, _ = L.training_split(tables.langid_samples(spark, root))
+    return replace(fitted_model(spark, root), familiar=L.fit_familiarity(train))
+
+
 def fit_language_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the identifier; report training and held-out rows per label."""
     samples = tables.langid_samples(spark, root)
@@ -73,6 +81,30 @@ def language_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return holdout_accuracy(spark, samples, model)
 
 
+def unknown_language_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many held-out rows are rejected, and how many given their own label, by models that each
+    lack one language.
+
+    A language's own texts and counts say alone how familiar a text is to it, so they are fitted
+    once for all models.
+    """
+    run = run_dir(spark, "unknown-languages")
+    train, held = L.training_split(tables.langid_samples(spark, root))
+    counts, familiar = write_table(L.fit_counts(train), f"{run}/counts"), L.fit_familiarity(train)
+    held = write_table(held.select(F.col("language").alias("label"), "text"), f"{run}/held-out")
+    labels = sorted(r[0] for r in train.select("language").union(held.select("label")).distinct().collect())
+    parts = []
+    for left_out in labels:
+        model = replace(L.LanguageModel.from_counts(counts.where(F.col("language") != left_out)), familiar=familiar)
+        scored = L.identify_language(spark, held, model, "text")
+        low = F.coalesce(F.col("language_score") < monologues.DEFAULT_MIN_LANGUAGE_SCORE, F.lit(True))
+        count = lambda condition: F.sum(F.when(condition, 1).otherwise(0)).cast("long")
+        parts.append(scored.groupBy(F.lit(left_out).alias("left_out"), F.col("label").alias("language")).agg(
+            F.count(F.lit(1)).alias("held_out"), count(low).alias("rejected"), count(F.col("language") == F.col("label")).alias("correct"),
+        ))
+    return reduce(DataFrame.union, parts)
+
+
 def scored_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Monologue candidates of the dumps with their identified language."""
     cands = monologues.monologue_candidates(dump_turns(spark, root))
