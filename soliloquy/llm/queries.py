@@ -31,7 +31,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines and long passages of documents that an earlier place of the corpus has, with their offsets."""
+    """Sentences and lines of documents that an earlier place of the corpus has, with their offsets."""
     return repeated_units(tables.read(spark, sf_dir, "documents"))
 
 

@@ -1,12 +1,11 @@
-"""Substring deduplication: repeated lines or paragraphs, and long passages wherever they start.
+"""Substring deduplication: sentences, lines or paragraphs that repeat an earlier place of a corpus.
 
 Each text is cut into units.  Units are normalised (case, white space) and hashed, digests are
 grouped over the whole corpus, and only the earliest occurrence (by doc_id, then offset)
 stays.  Removed units keep their offsets in the original text, so a cut can be traced.
 
-Passages of PASSAGE words and more are found at any word.  Each window of that many words is
-represented by the smallest hash of its SEED-word runs, so equal windows have equal seeds.  Only
-windows whose seed recurs are hashed whole and compared.
+Short units ("Thank you.") recur by chance in independent texts.  They are repeats only in
+company: in an unbroken row of repeated units that has a long one, or many words in all.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -22,128 +20,74 @@ from pyspark.sql import functions as F
 
 from soliloquy.llm.tables import Stages
 
-#: What ends a unit; it belongs to the unit that it ends.
+#: What ends a unit: the end of a sentence or line, of a line, or of a paragraph.
+SENTENCE = r"(?<=[.!?…])[\x20\t]+|\n"
 LINE, PARAGRAPH = r"\n", r"\n[\x20\t\r]*\n\s*"
-#: Shorter units ("Thank you.") recur by chance in independent texts, so they stay.
-MIN_WORDS = 8
-#: Words of a window that is a repeat wherever it starts, and of the runs that represent it.
-PASSAGE, SEED = 50, 25
+#: A row of repeated units counts if one has so many words, or all have so many together.
+UNIT_WORDS, ROW_WORDS = 8, 25
 
-_UNITS = "doc_id long, text_key long, start long, length long, digest binary"
+_COLUMNS = ["doc_id", "text_key", "unit", "words", "start", "length", "digest"]
+_UNITS = "doc_id long, text_key long, unit int, words int, start long, length long, digest binary"
 
 
-def _units(docs: DataFrame, ends: str, min_words: int) -> DataFrame:
+def _units(docs: DataFrame, ends: str) -> DataFrame:
+    """Each unit with a word; ``unit`` numbers those of a text."""
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = re.compile(ends)
+        end, rows = re.compile(ends), []
         for batch in batches:
-            rows = []
             for doc_id, key, text in zip(batch.doc_id, batch.text_key, batch.text):
-                start = 0
+                start = unit = 0
                 while text and start < len(text):
                     found = end.search(text, start)
                     stop, after = found.span() if found else (len(text), len(text))
                     words = text[start:stop].lower().split()
-                    if len(words) >= min_words:
-                        rows.append((doc_id, key, start, stop - start, xxhash.xxh3_128_digest(" ".join(words).encode())))
+                    if words:
+                        rows.append((doc_id, key, unit, len(words), start, stop - start, xxhash.xxh3_128_digest(" ".join(words).encode())))
+                        unit += 1
                     start = after
                     if len(rows) >= 20_000:  # a very long text doesn't grow the batch
-                        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "length", "digest"])
+                        yield pd.DataFrame(rows, columns=_COLUMNS)
                         rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "start", "length", "digest"])
+        if rows:
+            yield pd.DataFrame(rows, columns=_COLUMNS)
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("doc_id is not null")
     return keyed.mapInPandas(cut, _UNITS)
 
 
-def _seeds(words: list[str]) -> np.ndarray:
-    """The seed of each window of PASSAGE words."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in words), np.uint64, len(words))
-    runs = np.zeros(len(words) - SEED + 1, np.uint64)
-    for i in range(SEED):
-        runs = runs * np.uint64(6364136223846793005) + hashes[i : i + len(runs)]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return np.lib.stride_tricks.sliding_window_view(runs, PASSAGE - SEED + 1).min(axis=1).view(np.int64)
-
-
-def _seed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        parts = []
-        for doc_id, key, text in zip(batch.doc_id, batch.text_key, batch.text):
-            words = text.lower().split() if text else []
-            if len(words) >= PASSAGE:
-                seeds = _seeds(words)
-                at = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
-                parts.append((np.full(len(at), doc_id), np.full(len(at), key), seeds[at], at, np.append(at[1:], len(seeds))))
-        if parts:
-            yield pd.DataFrame(dict(zip(["doc_id", "text_key", "seed", "at", "until"], map(np.concatenate, zip(*parts)))))
-
-
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "text_key", "at", "start", "stop", "digest"]
-    for batch in batches:
-        rows = []
-        for doc_id, key, text, runs in zip(batch.doc_id, batch.text_key, batch.text, batch.runs):
-            spans = [found.span() for found in re.finditer(r"\S+", text)]
-            words = [text[a:b].lower().encode() for a, b in spans]
-            rows += [
-                (doc_id, key, at, spans[at][0], spans[at + PASSAGE - 1][1], xxhash.xxh3_128_digest(b" ".join(words[at : at + PASSAGE])))
-                for run in runs for at in range(run["at"], run["until"])
-            ]
-            if len(rows) >= 20_000:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _repeated_passages(docs: DataFrame, stages: Stages) -> DataFrame:
-    """Passages of at least PASSAGE words that an earlier place has, with the columns of
-    ``repeated_units``.  A place that overlaps its own repeat doesn't count as earlier."""
-    keyed = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    runs = stages.save(keyed.mapInPandas(_seed_runs, "doc_id long, text_key long, seed long, at int, until int"), "seeds")
-    # A run longer than one seed can cover holds the seed twice.
-    places = F.sum(F.when(F.col("until") - F.col("at") > PASSAGE - SEED + 1, 2).otherwise(1))
-    recurring = stages.save(runs.groupBy("seed").agg(places.alias("places")).where("places > 1").select("seed"), "recurring")
-    spans = runs.join(recurring, "seed").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "until")).alias("runs"))
-    texts = keyed.join(stages.save(spans, "suspects"), ["doc_id", "text_key"])
-    windows = stages.save(texts.select("doc_id", "text_key", "text", "runs").mapInPandas(_windows, "doc_id long, text_key long, at int, start long, stop long, digest binary"), "windows")
-    place = F.struct("doc_id", "text_key", "at", "start")
-    firsts = stages.save(windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first"), "first-windows")
-    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_key") != F.col("first.text_key")) | (F.col("at") >= F.col("first.at") + PASSAGE)
-    source = ["doc_id", "text_key", F.col("first.doc_id").alias("first_doc_id"), F.col("first.text_key").alias("first_key"), (F.col("at") - F.col("first.at")).alias("shift")]
-    found = windows.join(firsts, "digest").where(apart).select(*source, "at", "start", "stop", F.col("first.start").alias("first_start"))
-    same = ["doc_id", "text_key", "first_doc_id", "first_key", "shift"]
-    joined = found.withColumn("passage", F.col("at") - F.dense_rank().over(Window.partitionBy(*same).orderBy("at"))).groupBy(*same, "passage")
-    whole = joined.agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_start").alias("first_start"))
-    return whole.select("doc_id", "text_key", "start", (F.col("stop") - F.col("start")).alias("length"), "first_doc_id", "first_start")
-
-
-def repeated_units(docs: DataFrame, ends: str = LINE, min_words: int = MIN_WORDS) -> DataFrame:
-    """The units of documents (doc_id, text) that repeat an earlier one, and the passages of at
-    least PASSAGE words that do so without being part of such a unit.  Passages may overlap.
+def repeated_units(docs: DataFrame, ends: str = SENTENCE, unit_words: int = UNIT_WORDS, row_words: int = ROW_WORDS) -> DataFrame:
+    """The units of documents (doc_id, text) that repeat an earlier one.
 
     Returns doc_id, text_key (hash of the text), start and length (code points in the original
-    text), and first_doc_id and first_start of the occurrence that stays.  A unit repeated
-    inside one text counts too.  Null and empty texts have no units, and rows without doc_id are
-    left alone.  Rows that agree in doc_id and text are one document.
+    text), and first_doc_id and first_start of the occurrence that stays.  A unit repeated inside
+    one text counts too.  ``unit_words=1`` returns every repeated unit, however short and alone.
+    Null and empty texts have no units, and rows without doc_id are left alone.  Rows that agree
+    in doc_id and text are one document.
     """
     stages = Stages(docs.sparkSession, "repeated-units")
-    units = stages.save(_units(docs, ends, min_words), "units")
+    units = stages.save(_units(docs, ends), "units")
     place = F.struct("doc_id", "text_key", "start")
     # Stored, so that the join shuffles both sides and a frequent unit's rows can be split.
     firsts = stages.save(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first"), "firsts")
+    text = ["doc_id", "text_key"]
+    # One shuffle by text serves all that follows.
     repeated = (
         units.join(firsts, "digest").where(place != F.col("first"))
-        .select("doc_id", "text_key", "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        .select(*text, "unit", "words", "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+        .repartition(*text).dropDuplicates([*text, "unit"])
     )
-    lines = stages.save(repeated, "repeated")
-    unit = lines.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("start").alias("_start"), (F.col("start") + F.col("length")).alias("_stop"))
-    inside = (F.col("doc_id") == F.col("_doc")) & (F.col("text_key") == F.col("_key")) & (F.col("start") >= F.col("_start")) & (F.col("start") + F.col("length") <= F.col("_stop"))
-    return lines.union(_repeated_passages(docs, stages).join(unit, inside, "left_anti"))
+    # Repeated units that follow each other differ from their rank by the same number.
+    row = Window.partitionBy(*text, "_row")
+    rows = repeated.withColumn("_row", F.col("unit") - F.row_number().over(Window.partitionBy(*text).orderBy("unit")))
+    long = (F.max("words").over(row) >= unit_words) | (F.sum("words").over(row) >= row_words)
+    return rows.withColumn("_long", long).where("_long").select(*text, "start", "length", "first_doc_id", "first_start")
 
 
-def without_repeats(docs: DataFrame, ends: str = LINE, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, ends: str = SENTENCE, unit_words: int = UNIT_WORDS, row_words: int = ROW_WORDS) -> DataFrame:
     """``docs`` with repeated units cut out of ``text`` and a column ``removed``: their offsets
-    in the original text, as array<struct<start, length>> (empty if nothing went)."""
+    in the original text, as array<struct<start, length>> (empty if nothing went).  A column of that
+    name in ``docs`` is replaced."""
 
     def cut(text: pd.Series, removed: pd.Series) -> pd.Series:
         end = re.compile(ends)
@@ -152,17 +96,15 @@ def without_repeats(docs: DataFrame, ends: str = LINE, min_words: int = MIN_WORD
             parts, at = [], 0
             for start, length in sorted((s["start"], s["length"]) for s in spans):
                 parts.append(text[at:start])
-                # What is left of a line keeps its end.
-                whole = not text[text.rfind("\n", 0, start) + 1 : start].strip()
-                found = end.match(text, start + length) if whole else None
-                at = max(at, found.end() if found else start + length)
+                found = end.match(text, start + length)  # a unit goes with what ends it
+                at = found.end() if found else start + length
             return "".join([*parts, text[at:]])
 
         return pd.Series([t if s is None or t is None else kept(t, s) for t, s in zip(text, removed)], dtype=object)
 
-    spans = repeated_units(docs, ends, min_words).distinct().groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
+    spans = repeated_units(docs, ends, unit_words, row_words).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
     stored = Stages(docs.sparkSession, "cut-units").save(spans.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("removed").alias("_removed")), "spans")
     joined = docs.join(stored, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.pandas_udf(cut, "string")("text", "_removed"))
     none = F.array().cast("array<struct<start:bigint,length:bigint>>")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], F.coalesce("_removed", none).alias("removed"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "removed"], F.coalesce("_removed", none).alias("removed"))

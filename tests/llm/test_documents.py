@@ -88,18 +88,45 @@ def test_repeated_lines_keep_the_first_and_their_offsets(spark, odd):
     cut = {r.doc_id: r.text for r in substrings.without_repeats(docs).collect()}
     assert cut[20] == f"{own[0]}\n{own[1]}" and cut[10] == texts[10] and cut[30] == f"é\nThank you.\n{own[3]}\n" and cut[40] == texts[40]
     assert cut[1] is None and cut[2] == ""
+    clashing = substrings.without_repeats(docs.withColumnRenamed("n", "removed"))
+    assert clashing.columns.count("removed") == 1 and clashing.select("removed").count() == docs.count()
 
 
 def test_repeated_passages_inside_lines(spark):
     draw = random.Random(10)
-    shared, own = sentence(draw, 60), [sentence(draw, 20) for _ in range(5)]
+    shared, own = " ".join(f"{sentence(draw, 12)}." for _ in range(5)), [f"{sentence(draw, 20)}." for _ in range(5)]
     rows = [(1, f"{own[0]} {shared} {own[1]}"), (2, f"{own[2]}\n{own[3]} {shared.upper()}\n{own[4]}"), (3, "ha " * 40)]
-    docs = frame(spark, rows)
-    (found,) = substrings.repeated_units(docs).collect()
-    assert (found.doc_id, found.first_doc_id, found.first_start) == (2, 1, len(own[0]) + 1)
-    assert rows[1][1][found.start : found.start + found.length] == shared.upper()
-    cut = {r.doc_id: r.text for r in substrings.without_repeats(docs).collect()}
-    assert cut == dict(rows) | {2: f"{own[2]}\n{own[3]} \n{own[4]}"}
+    found = sorted(substrings.repeated_units(frame(spark, rows)).collect(), key=lambda r: r.start)
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(2, 1)] * 5 and found[0].first_start == len(own[0]) + 1
+    assert " ".join(rows[1][1][r.start : r.start + r.length] for r in found) == shared.upper()
+    cut = {r.doc_id: r.text for r in substrings.without_repeats(frame(spark, rows)).collect()}
+    assert cut == dict(rows) | {2: f"{own[2]}\n{own[3]} {own[4]}"}
+
+
+def test_repeated_units_match_brute_force(spark):
+    draw, rows = random.Random(12), []
+    said = [f"{sentence(draw, n)}{end}" for n in (1, 2, 3, 8, 12) for end in ".?!" for _ in range(4)]
+    for i in range(80):
+        rows.append((i, "".join(draw.choice(said) + draw.choice([" ", "\n", "  \n\n"]) for _ in range(draw.randrange(14)))))
+    for least, together in [(1, 1), (8, 25), (100, 20)]:
+        seen, want = set(), set()
+        for i, text in rows:
+            units = [(m.start(), m[0]) for m in re.finditer(r"\S[^.?!]*[.?!]", text)]
+            again = [unit in seen or unit in [u for _, u in units[:k]] for k, (_, unit) in enumerate(units)]
+            seen.update(unit for _, unit in units)
+            k = 0
+            while k < len(units):
+                stop = k
+                while stop < len(units) and again[stop]:
+                    stop += 1
+                words = [len(unit.split()) for _, unit in units[k:stop]]
+                if words and (max(words) >= least or sum(words) >= together):
+                    want |= {(i, start, unit) for start, unit in units[k:stop]}
+                k = stop + 1
+        found = substrings.repeated_units(frame(spark, rows), unit_words=least, row_words=together).collect()
+        texts = dict(rows)
+        assert {(r.doc_id, r.start + len(t) - len(t.lstrip()), t.strip()) for r in found for t in [texts[r.doc_id][r.start : r.start + r.length]]} == want
+        assert len(found) == len(want)
 
 
 @pytest.mark.parametrize("vocabulary", [language_model.VOCABULARY, 12, 0])
