@@ -19,6 +19,7 @@ from soliloquy.plans import tables
 from soliloquy.plans.stages import replace_table, restore_table, table_exists, write_table
 from soliloquy.session import run_dir
 from soliloquy.sources.dumps import fail_on_invalid_utf8, lines_from_landed
+from soliloquy.sources.encoding import restored_lines
 
 PREFIX = "subs-es"
 FAMILY = "SUBS ES"
@@ -35,6 +36,16 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return fail_on_invalid_utf8(tables.dump_lines(spark, root).select("source_file", "line_uid", "text"))
 
 
+def repair_dump(lines: DataFrame, root: str) -> DataFrame:
+    """Write the restored lines as the table ``dump_lines`` of the folder ``root``.
+
+    All jobs that take such a folder can read them, turn extraction first.  Returns one row per line:
+    ``line_uid, text, repaired``.
+    """
+    written = write_table(restored_lines(lines), tables.table_path(root, "dump_lines"))
+    return written.select("line_uid", "text", "repaired").dropDuplicates(["line_uid"])
+
+
 def release_files(spark: SparkSession, root: str, folder: str, n: int) -> list[str]:
     """Those files of the first ``n`` releases of the ordered release list that ``folder`` has."""
     listed = tables.dump_releases(spark, root).orderBy("list_rank", "release_tag").limit(int(n)).select("source_file").collect()
