@@ -43,8 +43,8 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without_contaminated(docs, tables.read(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item; a few common words in a row are no leak."""
+    return without_contaminated(docs, tables.read(spark, sf_dir, "benchmark"), short_items=False)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Everything is DataFrame functions.  Only shingles that match an item leave the s
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,14 +89,27 @@ def _minima(items: DataFrame, containment: float) -> DataFrame:
     return minima.groupBy("item_id", "shingle", "needed").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, containment: float = CONTAINMENT) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, width: int = WIDTH, containment: float = CONTAINMENT, short_items: bool = True) -> DataFrame:
     """Pairs (doc_id, item_id, n_shingles, found, containment) of documents (doc_id, text) that
     hold at least ``containment`` of the shingles of an item (item_id, text).
 
-    An item shorter than ``width`` words is one shingle and matches a document of just these
-    words.  Null or empty texts match nothing, and rows without an id are left out.  Rows with
-    the same id count as one text that holds the shingles of all of them.
+    An item shorter than ``width`` words is one shingle of its own length and matches every document
+    with these words in a row; without ``short_items``, only a document of just these words.  Null
+    or empty texts match nothing, and rows without an id are left out.  Rows with the same id count
+    as one text that holds the shingles of all of them; the longest one sets the shingle length.
     """
+    if not short_items:
+        return _search(docs, items, width, containment)
+    longest = items.groupBy("item_id").agg(F.max(F.size(words(F.col("text")))).alias("n"))
+    by_width = Stages(docs.sparkSession, "item-widths").save(longest.select("item_id", F.least("n", F.lit(width)).alias("n")).where("n > 0"), "widths")
+    # At most ``width`` numbers; documents are searched once for each length that occurs.
+    widths = sorted((r["n"] for r in by_width.select("n").distinct().collect()), reverse=True) or [width]
+    parts = [_search(docs, items.join(by_width.where(F.col("n") == n).select("item_id"), "item_id", "left_semi"), n, containment) for n in widths]
+    return reduce(DataFrame.union, parts)
+
+
+def _search(docs: DataFrame, items: DataFrame, width: int, containment: float) -> DataFrame:
+    """``contaminated`` with shingles of one length."""
     stages = Stages(docs.sparkSession, "decontamination")
     held = items.where("item_id is not null").select("item_id", F.explode(shingles(F.col("text"), width)).alias("words"))
     by_item = stages.save(held.distinct(), "item-shingles")

@@ -76,6 +76,21 @@ def test_decontamination_finds_items_inside_long_texts(spark, odd):
     assert left.columns == docs.columns and left.count() == len(odd) + 2 - 1
 
 
+def test_short_items_are_found_where_their_words_follow_each_other(spark):
+    draw = random.Random(8)
+    sentence = lambda n: [draw.choice("abcdef") for _ in range(n)]
+    texts = {n: sentence(draw.randrange(30)) for n in range(60)} | {60: [], 61: ["a"], 62: ["a", "b"]}
+    phrases = {n: sentence(1 + n % 5) for n in range(20)} | {20: ["z"], 21: []}
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in texts.items()] + [(70, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(n, " ".join(p).upper() + "?") for n, p in phrases.items()] + [(30, None)], "item_id long, text string")
+    held = lambda text, phrase: any(text[at : at + len(phrase)] == phrase for at in range(len(text) - len(phrase) + 1))
+    want = {(d, i) for d, t in texts.items() for i, p in phrases.items() if p and held(t, p)}
+    found = decontamination.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(want) and len(want) > 100
+    whole = decontamination.contaminated(docs, items.where("item_id % 5 < 4"), short_items=False).collect()
+    assert {(r.doc_id, r.item_id) for r in whole} == {(d, i) for d, t in texts.items() for i, p in phrases.items() if i % 5 < 4 and p and t == p}
+
+
 def test_repeated_lines_keep_the_first_and_their_offsets(spark, odd):
     draw = random.Random(3)
     shared, own = sentence(draw, 55), [sentence(draw, 20) for _ in range(6)]
