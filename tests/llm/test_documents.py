@@ -144,12 +144,13 @@ def test_repeated_units_match_brute_force(spark):
         assert len(found) == len(want)
 
 
-@pytest.mark.parametrize("vocabulary", [language_model.VOCABULARY, 12, 0])
-def test_language_model_matches_direct_counts(spark, odd, vocabulary):
+@pytest.mark.parametrize("vocabulary, common_times", [(language_model.VOCABULARY, 20_000), (language_model.VOCABULARY, 3), (12, 3), (12, 20_000), (0, 3)])
+def test_language_model_matches_direct_counts(spark, odd, vocabulary, common_times, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET", 100)
     draw = random.Random(4)
     words = [sentence(draw, 1) for _ in range(30)]
     rows = [(i, " ".join(draw.choices(words, k=draw.randrange(1, 40)))) for i in range(40)] + [(50, None), (51, " ")]
-    got = {r.doc_id: r for r in language_model.backoff_scores(frame(spark, rows), vocabulary).collect()}
+    got = {r.doc_id: r for r in language_model.backoff_scores(frame(spark, rows), vocabulary, common_times=common_times).collect()}
     texts = {i: (t or "").split() for i, t in rows}
     single = Counter(w for t in texts.values() for w in t)
     pairs = Counter(p for t in texts.values() for p in zip(["<s>", *t], t))
