@@ -18,11 +18,13 @@ change a score, but for rounding.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ COMMON, COMMON_TIMES = 400_000, 20_000
 #: Id of a text's start.  Frequent words have the ids after it, all others negative hashes.
 START = 0
 #: Words whose pairs are packed together, and words for each bucket.
-SLICE, BUCKET = 500_000, 1_000_000
+SLICE, BUCKET = 250_000, 1_000_000
 #: Logarithms are packed as short integers in these steps.
 STEPS = 512
 
@@ -81,13 +83,21 @@ class _Vocabulary:
         self.counts = np.array([0, *counts], float)
         self.total = total
 
-    def slices(self, batches: Iterator[pd.DataFrame]) -> Iterator[_Slice]:
-        names, ids, size = [], [], 0
+    def ids_up_to(self, last: int) -> Callable[[list[str]], Iterable[int]]:
+        """Ids of the ``last`` most frequent words, and -1 for all others."""
+        few = {word: i for word, i in self._ids.items() if i <= last}
+        return lambda words: map(few.get, words, repeat(-1))
+
+    def ids(self, words: list[str]) -> Iterable[int]:
+        return map(self._ids.__getitem__, words)
+
+    def slices(self, batches: Iterator[pd.DataFrame], ids_of: Callable[[list[str]], Iterable[int]] | None = None) -> Iterator[_Slice]:
+        names, ids, size, ids_of = [], [], 0, ids_of or self.ids
         for batch in batches:
             for doc_id, unnamed, text in zip(batch.doc_id, batch.unnamed, batch.text):
                 words = _words(text)
                 names.append((doc_id, unnamed))
-                ids.append(np.fromiter(map(self._ids.__getitem__, words), np.int64, len(words)))
+                ids.append(np.fromiter(ids_of(words), np.int64, len(words)))
                 size += len(words)
                 if size >= SLICE or len(ids) == _TEXTS:
                     yield _Slice(names, ids)
@@ -123,8 +133,8 @@ def _common_pairs(docs: DataFrame, known: _Vocabulary, times: float) -> pd.DataF
     often = int((known.counts > times).sum())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in known.slices(batches):
-            both = (np.minimum(part.before, part.ids) >= 0) & (np.maximum(part.before, part.ids) <= often)
+        for part in known.slices(batches, known.ids_up_to(often)):
+            both = (part.before >= 0) & (part.ids >= 0)
             pairs, n = np.unique(part.before[both] * known.size + part.ids[both], return_counts=True)
             yield pd.DataFrame({"pair": pairs, "n": n})
 
@@ -172,19 +182,22 @@ def _postings(part: _Slice, known: _Vocabulary, common: tuple[np.ndarray, np.nda
 def _dealt(postings: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
     """Postings by bucket.  Sorted keys are stored as differences and bytes of one rank side by side,
     so that most of them are zeros, which compression removes."""
+    compress = zstandard.ZstdCompressor(1).compress
     bucket = (postings["key"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
-    order = np.lexsort((postings["key"], bucket))
-    postings, bucket = postings[order], bucket[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    order = np.argsort(postings["key"])
+    bucket = bucket[order].astype(np.min_scalar_type(buckets))  # small numbers are sorted in linear time
+    dealt = np.argsort(bucket, kind="stable")
+    postings, bucket = postings[order[dealt]], bucket[dealt]
+    starts = np.append(0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1)
     keys = postings["key"].copy()
     postings["key"][1:] = np.diff(keys)
     postings["key"][starts] = keys[starts]
     for start, end in zip(starts, [*starts[1:], len(bucket)]):
-        yield int(bucket[start]), postings[start:end].view(np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes()
+        yield int(bucket[start]), compress(postings[start:end].view(np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    rows = np.frombuffer(packed, np.uint8).reshape(_POSTING.itemsize, -1).T.copy().view(_POSTING)[:, 0]
+    rows = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_POSTING.itemsize, -1).T.copy().view(_POSTING)[:, 0]
     rows["key"] = np.cumsum(rows["key"])
     return rows
 
