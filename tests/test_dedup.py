@@ -36,6 +36,14 @@ def test_long_shuffled_chain_converges(spark):
     assert len(got) == 1 and got[0]["group_id"] == 0 and got[0]["count"] == 1000
 
 
+def test_size_estimate_does_not_grow_with_the_rounds(spark):
+    chain = [(i, i + 1) for i in range(100)]
+    comps = D.connected_components(_edges(spark, chain))
+    assert comps.count() == 101
+    # Handed on from round to round, the digits of this number double each time.
+    assert comps._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+
 def test_unconverged_raises(spark):
     chain = [(i, i + 1) for i in range(200)]
     with pytest.raises(D.NotConverged):
