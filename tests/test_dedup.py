@@ -116,3 +116,10 @@ def test_components_match_union_find_on_random_graphs(spark):
     want = {x: min(group) for group in members.values() for x in group}
     got = {r.node: r.group_id for r in D.connected_components(_edges(spark, pairs)).collect()}
     assert got == want
+
+
+def test_duplicate_ids_of_ordered_chains_leave_one_node_each(spark):
+    chains = [(i, i + 2) for i in range(120)]
+    ids = D.duplicate_ids(D.connected_components(_edges(spark, chains)))
+    assert ids._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+    assert sorted(r.dedup_id for r in ids.collect()) == list(range(2, 122))
