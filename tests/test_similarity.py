@@ -2,6 +2,7 @@
 
 import random
 
+from soliloquy.operators import dedup as D
 from soliloquy.plans import dedup
 
 
@@ -62,3 +63,18 @@ def test_similar_pairs_match_brute_force(spark):
     for r in got:
         if r.a != r.b:
             assert abs(r.inter / r.union - _jaccard(dict(rows)[r.a], dict(rows)[r.b])) < 1e-12
+
+
+def test_shingles_are_hashed_once_per_text(spark):
+    texts = {1: "😀 " * 40, 2: "corto", 3: "", 4: None, 5: "la casa del perro y la luz del mar"}
+    rows = spark.createDataFrame(list(texts.items()), "id long, content string")
+    got = {}
+    for r in D.shingle_hashes(rows, "id", "content").collect():
+        got.setdefault((r.id, r.n), set()).add(r.shingle)
+    assert {k: len(v) for k, v in got.items()} == {(i, n): n for i, n in ((1, 2), (2, 1), (5, 11))}
+
+
+def test_only_texts_on_pairs_get_shingle_sets(spark):
+    rows = spark.createDataFrame([(i, "texto") for i in range(6)] + [(1, "texto")], "id long, content string")
+    pairs = spark.createDataFrame([(1, 4), (4, 1), (2, 4)], "src long, dst long")
+    assert sorted(r.id for r in dedup.rows_on_pairs(rows, "id", pairs).collect()) == [1, 1, 2, 4]
