@@ -127,14 +127,12 @@ def test_odd_tables_extract(spark, data_root):
     assert df.where(F.col("content") == "").count() == 0
 
 
-def test_chunks_reach_over_stretches_of_lines(spark):
-    size = 1 << T.STRETCH_BITS
+def test_chunks_reach_over_far_apart_lines(spark):
+    size = 256
     uids = [-3, 5, size - 1, size, 3 * size + 1, 10**12, 10**12 + 1]
     texts = ["a-b\r", "c", "d-e\r", "f", "g", "-h", "i\r"]
     rows = [("v2016/mono/es.txt.gz", uid, text) for uid, text in zip(uids, texts)]
     lines = spark.createDataFrame(rows[::-1] + rows[2:5], "source_file string, line_uid long, text string")
-    stretches = T.joined_stretches(lines).orderBy("stretch").collect()
-    assert [r["content"] for r in stretches] == ["a-b", "\nc\nd-e", "\nf", "\ng", "\n-h\ni\n"]
     chunks = T.split_chunks(lines).orderBy("chunk_no").collect()
     assert [(r["chunk_no"], r["chunk"]) for r in chunks] == [(0, "a"), (1, "b\nc\nd"), (2, "e\nf\ng\n"), (3, "h\ni\n")]
 
