@@ -128,18 +128,41 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("unnamed"), "text")
 
 
+def _frequent_pairs(batches: Iterator[pd.DataFrame], known: _Vocabulary, often: int) -> Iterator[tuple[np.ndarray, int]]:
+    """For each slice, its pairs of the ``often`` most frequent words, and how many words it has."""
+    for part in known.slices(batches, known.ids_up_to(often)):
+        both = (part.before >= 0) & (part.ids >= 0)
+        yield part.before[both] * known.size + part.ids[both], len(part.ids)
+
+
+def _possible_pairs(docs: DataFrame, known: _Vocabulary, times: float, often: int) -> DataFrame:
+    """The pairs that can have more than ``times`` occurrences: such a pair has more than its share
+    of them in at least one slice.  All others never leave their task."""
+
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.array([], np.int64)
+        for pairs, words in _frequent_pairs(batches, known, often):
+            pairs, n = np.unique(pairs, return_counts=True)
+            found = np.union1d(found, pairs[n * known.total > times * words])
+        yield pd.DataFrame({"pair": found})
+
+    return _named(docs).mapInPandas(reach, "pair long").distinct()
+
+
 def _common_pairs(docs: DataFrame, known: _Vocabulary, times: float) -> pd.DataFrame:
     """(pair, n) of the pairs with more than ``times`` occurrences, sorted; both words have as many."""
     often = int((known.counts > times).sum())
+    wanted = _possible_pairs(docs, known, times, often).orderBy("pair").toPandas()["pair"].to_numpy(np.int64) if often else []
+    if not len(wanted):
+        return pd.DataFrame({"pair": [], "n": []})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in known.slices(batches, known.ids_up_to(often)):
-            both = (part.before >= 0) & (part.ids >= 0)
-            pairs, n = np.unique(part.before[both] * known.size + part.ids[both], return_counts=True)
-            yield pd.DataFrame({"pair": pairs, "n": n})
+        n = np.zeros(len(wanted), np.int64)
+        for pairs, _ in _frequent_pairs(batches, known, often):
+            place = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
+            n += np.bincount(place[wanted[place] == pairs], minlength=len(wanted))
+        yield pd.DataFrame({"pair": wanted[n > 0], "n": n[n > 0]})
 
-    if not often:
-        return pd.DataFrame({"pair": [], "n": []})
     counts = _named(docs).mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") > times).orderBy("pair").toPandas()
 

@@ -144,6 +144,16 @@ def test_repeated_units_match_brute_force(spark):
         assert len(found) == len(want)
 
 
+def test_pairs_that_cannot_be_common_are_not_counted(spark):
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, "so it " * 30 + " ".join(draw.choices(words, k=300))) for i in range(12)]
+    known = language_model._Vocabulary(["so", "it", *words], [360, 360, *[60] * 60], 12 * 360)
+    possible = language_model._possible_pairs(frame(spark, rows), known, 50, 62).count()
+    assert 2 <= possible < 60 < len({pair for _, text in rows for pair in zip(text.split(), text.split()[1:])})
+    assert sorted(language_model._common_pairs(frame(spark, rows), known, 50)["n"]) == [348, 360]
+
+
 @pytest.mark.parametrize("vocabulary, common_times", [(language_model.VOCABULARY, 20_000), (language_model.VOCABULARY, 3), (12, 3), (12, 20_000), (0, 3)])
 def test_language_model_matches_direct_counts(spark, odd, vocabulary, common_times, monkeypatch):
     monkeypatch.setattr(language_model, "BUCKET", 100)
