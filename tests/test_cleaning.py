@@ -91,3 +91,10 @@ def test_word_count(spark):
 def test_subset_keeps_order(spark):
     got = _run(spark, ["[ 12:30 ]"], lambda c: C.clean_text(c, ["normalize_whitespace", "unwrap_stage_direction"]))
     assert got == ["12:30"]
+
+
+def test_words_of_cleaned_texts_are_counted_by_their_spaces(spark):
+    texts = ["", " \t", "uno", " uno  dos\r\n[tres] ", "a <b> c &amp; d", "12, 345 a", "x 41 00:", "​ 　y", None]
+    cleaned = spark.createDataFrame([(t,) for t in texts], "text string").select(C.clean_text("text").alias("text"))
+    counts = cleaned.select(C.cleaned_word_count("text"), C.word_count("text")).collect()
+    assert [a for a, _ in counts] == [b for _, b in counts] == [0, 0, 1, 3, 3, 1, 1, 2, None]

@@ -39,3 +39,8 @@ def test_windows_are_partitioned(spark, sf001):
 
     for df in (cleaning.release_yield(spark, sf001), extraction.turn_source_order(spark, sf001)):
         assert "SinglePartition" not in _physical(df)
+
+
+def test_only_turns_long_enough_are_cleaned(spark, sf001):
+    # A hundred words with a space between any two of them have 199 characters or more.
+    assert ">= 199)" in _optimized(cleaning.monologue_candidates(spark, sf001))
