@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soliloquy.functions.cleaning import clean_text, word_count
+from soliloquy.functions.cleaning import clean_text, cleaned_word_count
 from soliloquy.operators.alignment import longest_alignments
 from soliloquy.operators.turns import accepted_lines
 from soliloquy.plans import tables
@@ -32,8 +32,9 @@ def compared_lines(dump_lines: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     The key is a 128-bit digest of the cleaned text in lower case.
     """
     lines = accepted_lines(dump_lines.select("source_file", "subtitle_id", "line_uid", "text").dropDuplicates(["line_uid"]))
-    cleaned = lines.select(*_DOCUMENT, "line_uid", clean_text(F.col("text")).alias("text"))
-    return cleaned.where(word_count(F.col("text")) >= least_words).select(*_DOCUMENT, "line_uid", F.unhex(F.md5(F.lower("text"))).alias("text_key"))
+    # The explode keeps the filter from cleaning each line a second time.
+    cleaned = lines.select(*_DOCUMENT, "line_uid", F.explode(F.array(clean_text(F.col("text")))).alias("text"))
+    return cleaned.where(cleaned_word_count("text") >= least_words).select(*_DOCUMENT, "line_uid", F.unhex(F.md5(F.lower("text"))).alias("text_key"))
 
 
 def _as(table: DataFrame, side: str) -> DataFrame:

@@ -41,6 +41,13 @@ def test_windows_are_partitioned(spark, sf001):
         assert "SinglePartition" not in _physical(df)
 
 
+def test_lines_are_cleaned_once_before_documents_are_compared(spark, sf001):
+    from soliloquy.plans import tables, versions
+
+    plan = _optimized(versions.compared_lines(tables.dump_lines(spark, sf001)))
+    assert plan.count("regexp_replace(") == 8
+
+
 def test_only_turns_long_enough_are_cleaned(spark, sf001):
     # A hundred words with a space between any two of them have 199 characters or more.
     assert ">= 199)" in _optimized(cleaning.monologue_candidates(spark, sf001))
