@@ -51,3 +51,11 @@ def test_lines_are_cleaned_once_before_documents_are_compared(spark, sf001):
 def test_only_turns_long_enough_are_cleaned(spark, sf001):
     # A hundred words with a space between any two of them have 199 characters or more.
     assert ">= 199)" in _optimized(cleaning.monologue_candidates(spark, sf001))
+
+
+def test_paths_of_dump_files_are_decoded_once_per_split(spark, tmp_path):
+    from soliloquy.sources.dumps import read_dump_files
+
+    (tmp_path / "v2016-es.txt").write_text("- hola\n- adiós\n")
+    each_line, _ = _optimized(read_dump_files(spark, str(tmp_path))).split("Join", 1)
+    assert "Url" not in each_line and "url" not in each_line
