@@ -20,13 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soliloquy.llm.components import connected_components
 from soliloquy.llm.shingles import MinHash, shingle_set
-from soliloquy.llm.tables import Stages, sized, sliced
+from soliloquy.llm.tables import Stages, arrow_slices, sized
 
 WIDTH = 5
 PERCENT = 80
@@ -45,34 +46,34 @@ def minhash_for(percent: int, rows: int = ROWS_PER_BAND) -> MinHash:
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = minhash_for(percent)
-        for batch in sliced(batches):
-            sets = [shingle_set(text, width) for text in batch.text]
-            yield pd.DataFrame({
-                "doc_id": batch.doc_id,
-                "n_shingles": [len(s) for s in sets],
-                "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "bands": [family.band_keys(family.signature(s)) if len(s) else None for s in sets],
+        for batch in arrow_slices(batches):
+            sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"),
+                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                "bands": pa.array([family.band_keys(family.signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
             })
 
-    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = minhash_for(percent)
-        for batch in sliced(batches):
-            sets = [shingle_set(text, width) for text in batch.text]
+        for batch in arrow_slices(batches):
+            sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
             held = [i for i, s in enumerate(sets) if len(s)]
-            yield pd.DataFrame({
-                "node": batch.doc_id.iloc[held],
-                "size": [len(sets[i]) for i in held],
-                "shingles": [sets[i].view(np.int64) for i in held],
-                "minima": [family.signature(sets[i]).view(np.int32) for i in held],
+            yield pa.RecordBatch.from_pydict({
+                "node": batch.column("doc_id").take(pa.array(held, pa.int64())),
+                "size": pa.array([len(sets[i]) for i in held], pa.int64()),
+                "shingles": pa.array([sets[i].view(np.int64) for i in held], pa.list_(pa.int64())),
+                "minima": pa.array([family.signature(sets[i]).view(np.int32) for i in held], pa.list_(pa.int32())),
             })
 
-    return docs.select("doc_id", "text").mapInPandas(full, "node long, size long, shingles array<long>, minima array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "node long, size long, shingles array<long>, minima array<int>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

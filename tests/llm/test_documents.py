@@ -256,3 +256,13 @@ def test_packing_is_gapless_and_tight():
             at += length
         assert at <= 2048
     assert len(filled) <= sum(k * n for k, n in counts.items()) / 2048 + 2
+
+
+def test_arrow_batches_are_cut_into_slices_of_a_few_rows():
+    import pyarrow as pa
+
+    from soliloquy.llm.tables import arrow_slices
+
+    batches = [pa.RecordBatch.from_pydict({"doc_id": list(range(n))}) for n in (7, 0, 3)]
+    parts = [part.column("doc_id").to_pylist() for part in arrow_slices(batches, 3)]
+    assert parts == [[0, 1, 2], [3, 4, 5], [6], [0, 1, 2]]
