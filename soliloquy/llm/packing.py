@@ -40,6 +40,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
                         held = ids[start : start + step]
                         rows.append((doc_id, piece, start // 4, len(held) // 4, zlib.crc32(held)))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        words.forget()
 
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
@@ -93,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     """
     spark = docs.sparkSession
     stages = Stages(spark, "packing")
-    cut = stages.save(pieces(docs, tokenizer, capacity), "pieces")
+    cut = stages.save_from_texts(pieces(docs, tokenizer, capacity), "pieces")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}  # at most `capacity` rows
     places = spark.createDataFrame(plan(counts, capacity), "of long, first long, last long, copies long, sequence long, begin long")
     numbered = number_within(cut, "length", ["doc_id", "piece", "ids_crc32"], "number")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from soliloquy.llm import calibration, packing, queries, quality, rules, tables, toxicity
+from soliloquy.llm import calibration, packing, queries, quality, rules, tables, tokens, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,31 @@ def test_grammar_weighs_clauses():
     assert model.clause("kill the lights") == 0 < model.clause("i will hurt you and kill")
 
 
+def test_words_are_encoded_once_whatever_stands_around_them(vocabulary):
+    words = tokens.WordTokenizer(vocabulary)
+    # Made up: one word between different marks.
+    words.encode(["Éclair, (éclair) ÉCLAIR's\néclair... «éclair» 7éclair"])
+    assert sum("clair" in piece.lower() for piece in words._ids) == 2  # «éclair» is left to the tokenizer
+
+
+def test_ids_of_every_letter_and_mark(vocabulary):
+    from tokenizers import Tokenizer
+
+    tokenizer, words = Tokenizer.from_file(vocabulary), tokens.WordTokenizer(vocabulary)
+    texts = [f"{c} a{c}b {c}{c}'s {c}. 9{c}" for c in map(chr, range(0x3000))]
+    want = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode(texts) == want
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    rows = spark.range(2 * tables.TEXTS_PER_BATCH + 1).coalesce(1)
+    sizes = rows.mapInPandas(lambda batches: (batch.head(1).assign(id=len(batch)) for batch in batches), "id long")
+    before = spark.conf.get(tables._BATCH_KEY)
+    found = tables.Stages(spark, "batches").save_from_texts(sizes, "sizes").collect()
+    assert sorted(r.id for r in found) == [1, tables.TEXTS_PER_BATCH, tables.TEXTS_PER_BATCH]
+    assert spark.conf.get(tables._BATCH_KEY) == before
+
+
 def test_pieces_have_the_tokenizer_s_ids(spark, vocabulary):
     from tokenizers import Tokenizer
 
