@@ -81,6 +81,7 @@ class _Vocabulary:
         self._ids = _Ids((word, i + 1) for i, word in enumerate(words))
         self.size = len(words) + 1
         self.counts = np.array([0, *counts], float)
+        self.logs = np.log(np.maximum(self.counts, 1))
         self.total = total
 
     def ids_up_to(self, last: int) -> Callable[[list[str]], Iterable[int]]:
@@ -167,6 +168,11 @@ def _common_pairs(docs: DataFrame, known: _Vocabulary, times: float) -> pd.DataF
     return counts.where(F.col("n") > times).orderBy("pair").toPandas()
 
 
+def _expected_lift(pairs: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The part of a pair's lift that comes from the counts of its two frequent words."""
+    return logs[pairs // len(logs)] + logs[pairs % len(logs)]
+
+
 def _postings(part: _Slice, known: _Vocabulary, common: tuple[np.ndarray, np.ndarray], texts: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
     """Each text's score as far as it is known here, and the postings that complete it."""
     doc, ids, before = part.doc, part.ids, part.before
@@ -194,9 +200,11 @@ def _postings(part: _Slice, known: _Vocabulary, common: tuple[np.ndarray, np.nda
         made["lift"] = np.rint(lift * STEPS)
         return made
 
+    # What a pair's bucket can work out from its words is left out, and what stays packs well.
+    left = (alone + context)[at] - _expected_lift(pairs, known.logs)
     open_, by_before, by_word = at[~here], np.flatnonzero(before < 0), np.flatnonzero(~frequent)
     return known_here, np.concatenate([
-        rows(pairs[~here], 0, open_, n[~here], (alone + context)[open_], _FREQUENT),
+        rows(pairs[~here], 0, open_, n[~here], left[~here], _FREQUENT),
         rows(before[by_before], ids[by_before], by_before, 1, alone[by_before], _BY_BEFORE),
         rows(ids[by_word], before[by_word], by_word, 1, (alone + context)[by_word], _BY_WORD),
     ])
@@ -233,10 +241,11 @@ def _groups(*columns: np.ndarray) -> np.ndarray:
     return found
 
 
-def _bucket_gains(rows: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def _bucket_gains(rows: np.ndarray, doc: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """What each posting adds to its text's score, from all postings of a bucket."""
     gain, lift = np.zeros(len(rows)), rows["lift"] / STEPS
     frequent = rows["kind"] == _FREQUENT
+    lift[frequent] += _expected_lift(rows["key"][frequent], logs)
     n, pair = rows["n"][frequent].astype(float), _groups(rows["key"][frequent])
     others = np.bincount(pair, n)[pair] - n if len(pair) else n
     gain[frequent] = np.where(others > 0, n * (np.log(np.maximum(others, 1)) - lift[frequent]), 0)
@@ -255,11 +264,11 @@ def _bucket_gains(rows: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return gain
 
 
-def _score_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
+def _score_bucket(bucket: pd.DataFrame, logs: np.ndarray) -> pd.DataFrame:
     parts = [_unpacked(packed) for packed in bucket.packed]
     doc = np.concatenate([part["doc"] + np.int64(i * _TEXTS) for i, part in enumerate(parts)])
     docs, place = np.unique(doc, return_inverse=True)
-    sums = np.bincount(place, _bucket_gains(np.concatenate(parts), doc))
+    sums = np.bincount(place, _bucket_gains(np.concatenate(parts), doc, logs))
     gains = np.empty(len(docs), _GAIN)
     gains["doc"], gains["gain"] = docs % _TEXTS, sums
     ends = np.searchsorted(docs, np.arange(1, len(parts)) * _TEXTS)
@@ -306,7 +315,9 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY, backoff: float
 
     # Stored, as a slice that is made again may hold other texts.
     slices = stages.save(_named(docs).mapInPandas(pack, "slice long, bucket long, texts binary, packed binary"), "slices")
-    gains = slices.where("bucket >= 0").select("bucket", "slice", "packed").groupBy("bucket").applyInPandas(_score_bucket, "slice long, packed binary")
+    logs = known.logs
+    packed = slices.where("bucket >= 0").select("bucket", "slice", "packed")
+    gains = packed.groupBy("bucket").applyInPandas(lambda bucket: _score_bucket(bucket, logs), "slice long, packed binary")
     parts = slices.where("bucket = -1").select("slice", "texts", F.lit(None).cast("binary").alias("packed"))
     parts = parts.unionByName(gains, allowMissingColumns=True)
     scores = parts.groupBy("slice").applyInPandas(_sum_slice, "doc_id long, n_words long, log_score double")

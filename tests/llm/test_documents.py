@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from soliloquy.llm import chat, decontamination, language_model, near_duplicates, packing, rules, sharding, substrings
@@ -240,6 +241,16 @@ def test_conversations_read_back(spark):
     assert all(digests[c].loss_chars == sum(len(t or "") for i, _, role, t in rows if i == c and role == "assistant") for c in digests)
 
 
+def test_pairs_travel_without_what_their_words_tell():
+    counts = [40_000 // (i + 1) for i in range(60)]
+    known = language_model._Vocabulary([f"w{i}" for i in range(60)], counts, sum(counts))
+    ids = np.random.default_rng(1).integers(1, 61, 600)
+    part = language_model._Slice([(0, False), (1, False)], [ids[:300], ids[300:]])
+    _, postings = language_model._postings(part, known, (np.array([-1]), np.array([0.0])), 1_000, 0.4)
+    inside = postings[postings["key"] >= len(known.counts)]  # not at a text's start
+    assert len(inside) > 500 and np.ptp(inside["lift"]) < 0.1 * language_model.STEPS
+
+
 def test_packing_is_gapless_and_tight():
     draw = random.Random(8)
     counts = Counter(min(2048, int(draw.expovariate(1 / 500)) + 1) for _ in range(4000))
