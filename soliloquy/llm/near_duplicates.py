@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """
     spark = docs.sparkSession
     stages = Stages(spark, "near-duplicates")
-    sketches = stages.save(_sketches(docs, width, percent), "sketches")
+    sketches = stages.save_from_texts(_sketches(docs, width, percent), "sketches")
     nodes = stages.save(
         sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")),
@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     wanted = stages.save(members.select("node").distinct(), "wanted")
     near_docs = docs.join(sized(wanted.withColumnRenamed("node", "doc_id")), "doc_id", "left_semi")
-    sets = stages.save(_full_sets(near_docs, width, percent), "sets")
+    sets = stages.save_from_texts(_full_sets(near_docs, width, percent), "sets")
 
     large = members.where(F.col("held") > FEW)
     shingles = sets.join(large.select("node").distinct(), "node", "left_semi").select("node", "size", F.explode("shingles").alias("shingle"))

@@ -129,5 +129,5 @@ def _scored(rows: DataFrame, scores) -> DataFrame:
 def quality_scores(docs: DataFrame, labels: DataFrame, column: str = "quality") -> DataFrame:
     """(doc_id, score) for every row of ``docs``: the chance that ``labels`` (doc_id, ``column``
     0 or 1) marks it 1.  Null and empty texts get the score of a text without words."""
-    measured = Stages(docs.sparkSession, "quality").save(text_statistics(docs), "statistics")
+    measured = Stages(docs.sparkSession, "quality").save_from_texts(text_statistics(docs), "statistics")
     return _scored(measured, fit(measured, labels, column).score).select("doc_id", "score")
