@@ -169,8 +169,8 @@ def _common_pairs(docs: DataFrame, known: _Vocabulary, times: float) -> pd.DataF
 
 
 def _expected_lift(pairs: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """The part of a pair's lift that comes from the counts of its two frequent words."""
-    return logs[pairs // len(logs)] + logs[pairs % len(logs)]
+    """The part of a pair's lift that comes from the counts of its two frequent words, in whole steps."""
+    return np.rint((logs[pairs // len(logs)] + logs[pairs % len(logs)]) * STEPS) / STEPS
 
 
 def _postings(part: _Slice, known: _Vocabulary, common: tuple[np.ndarray, np.ndarray], texts: int, backoff: float) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +201,7 @@ def _postings(part: _Slice, known: _Vocabulary, common: tuple[np.ndarray, np.nda
         return made
 
     # What a pair's bucket can work out from its words is left out, and what stays packs well.
-    left = (alone + context)[at] - _expected_lift(pairs, known.logs)
+    left = np.rint((alone + context)[at] * STEPS) / STEPS - _expected_lift(pairs, known.logs)
     open_, by_before, by_word = at[~here], np.flatnonzero(before < 0), np.flatnonzero(~frequent)
     return known_here, np.concatenate([
         rows(pairs[~here], 0, open_, n[~here], left[~here], _FREQUENT),
